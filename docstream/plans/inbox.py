@@ -173,7 +173,7 @@ def pdf_date_anomalies(spark: SparkSession, base: str) -> DataFrame:
 def pdf_metadata_rows(files: DataFrame, inbox_root: str = INBOX_ROOT) -> DataFrame:
     """The metadata job over scanned files: admitted by name, properties read, routed."""
     admitted = admit(spread(files), inbox_root).where(F.col("admitted")).drop("admitted", "reason")
-    return documents.pdf_metadata(admitted).drop("content")
+    return documents.pdf_metadata(admitted).withColumn("record_id", records.file_record_id()).drop("content")
 
 
 SPLIT_OUTPUT = ["path", "modification_time", "route", "page_no", "page_count", "filename", "record_id"]

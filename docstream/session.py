@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -41,9 +42,22 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        root = _local_fallback(spark)
+    return root.rstrip("/")
+
+
+def _local_fallback(spark: SparkSession) -> str:
+    """A folder for single-machine sessions (``local[...]`` master) without a checkpoint folder.
+
+    On a cluster there is no safe default: executors need a shared folder.
+    """
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-    return root.rstrip("/")
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="docstream-")
+    spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def shared_dir(spark: SparkSession, name: str) -> str:
@@ -59,14 +73,11 @@ def cut_lineage(df):
     """Materialise ``df`` to the shared checkpoint folder and cut its lineage.
 
     Iterative jobs call this each round so plans do not grow and earlier rounds
-    are not recomputed. Without a configured checkpoint folder the frame is
-    returned unchanged.
+    are not recomputed.
     """
     spark = df.sparkSession
-    if not has_checkpoint_dir(spark):
-        return df
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
     return df.checkpoint(eager=True)
 
 
