@@ -21,22 +21,21 @@ def _col(c: Column | str) -> Column:
 
 def letter_runs(text: Column | str) -> Column:
     """Array of the maximal runs of letters (Unicode category L)."""
-    return F.filter(F.split(_col(text), r"\P{L}+"), lambda w: F.length(w) > 0)
+    return F.regexp_extract_all(_col(text), F.lit(r"(\p{L}+)"), 1)
 
 
 def word_grams(word: Column, max_n: int = MAX_GRAM) -> Column:
     """Grams of 1 to ``max_n`` characters of one letter run padded with a space each side.
 
-    The lone space is never a gram. Characters are code points.
+    The lone space is never a gram. Characters are code points. Overlapping
+    grams come from zero-width lookahead matches, so no lambda is evaluated
+    per gram and the expression stays in generated code.
     """
     padded = F.concat(F.lit(" "), word, F.lit(" "))
-    size = F.length(padded)
-    per_length = F.transform(
-        F.sequence(F.lit(1), F.lit(max_n)),
-        lambda n: F.transform(F.sequence(F.lit(1), size - n + 1),
-                              lambda i: F.substring(padded, i, n)),
-    )
-    return F.filter(F.flatten(per_length), lambda g: g != F.lit(" "))
+    parts = [F.regexp_extract_all(word, F.lit("(.)"), 1)]
+    for n in range(2, max_n + 1):
+        parts.append(F.regexp_extract_all(padded, F.lit("(?=(" + "." * n + "))"), 1))
+    return F.concat(*parts)
 
 
 def is_blank(text: Column | str) -> Column:

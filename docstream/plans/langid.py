@@ -107,7 +107,8 @@ def top_grams(spark: SparkSession, base: str) -> DataFrame:
 def approx_distinct_grams(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct grams per labelled language (HyperLogLog++), and exact page counts."""
     texts = _texts(spark, base).where(F.col("lang_label").isNotNull() & F.col("text").isNotNull())
-    grams = langid.text_grams(texts.select("lang_label", "text"), keep=("lang_label",))
+    words = langid.word_counts(texts.select("lang_label", "text"), ("lang_label",))
+    grams = langid.weighted_grams(words, ("lang_label",))
     estimate = grams.groupBy("lang_label").agg(F.approx_count_distinct("gram", 0.01).alias("distinct_grams"))
     pages_ = texts.groupBy("lang_label").agg(F.count_distinct("record_id").alias("pages"))
     return estimate.join(pages_, "lang_label").select("lang_label", "distinct_grams", "pages")

@@ -9,7 +9,6 @@ trained AS (SELECT lang, gram, CAST(length(gram) AS INTEGER) AS n, count,
 prof_e AS (SELECT name AS lang, n_words, unnest(map_entries(freq)) AS kv FROM lang_profiles),
 profiles AS (SELECT lang, kv.key AS gram, length(kv.key) AS n, kv.value AS count,
                     CASE WHEN length(kv.key) <= len(n_words) THEN n_words[length(kv.key)] END AS total FROM prof_e),
-n_langs AS (SELECT count(DISTINCT name) AS l FROM lang_profiles),
 weights AS (SELECT gram, lang, CAST(round(1e6 * ln(1 + (count / total) / 5e-5)) AS BIGINT) AS weight
             FROM profiles WHERE total > 0),
 both_langs AS (SELECT DISTINCT lang FROM trained WHERE lang IN (SELECT lang FROM profiles)),

@@ -77,9 +77,10 @@ def python_candidates(text, profile, max_chars=10000, min_prob=0.1):
             scores[lang] += w
     if not scores:
         return []
-    top = max(scores.values())
-    z = sum(math.exp((scores.get(lang, 0) - top) / 1e6) for lang in langs)
-    ranked = sorted(((lang, s, math.exp((s - top) / 1e6) / z) for lang, s in scores.items()), key=lambda x: (-x[1], x[0]))
+    every = {lang: scores.get(lang, 0) for lang in langs}
+    top = max(every.values())
+    z = sum(math.exp((s - top) / 1e6) for s in every.values())
+    ranked = sorted(((lang, s, math.exp((s - top) / 1e6) / z) for lang, s in every.items()), key=lambda x: (-x[1], x[0]))
     kept = [c for c in ranked if c[2] > min_prob]
     return [(lang, s, round(p, 9), i + 1) for i, (lang, s, p) in enumerate(kept)]
 
@@ -87,7 +88,7 @@ def python_candidates(text, profile, max_chars=10000, min_prob=0.1):
 def test_probabilities_match_python(spark, labelled):
     profiles = langid.train_profiles(labelled)
     probe = [("q1", "the cat and the dog"), ("q2", "le chat et le chien"), ("q3", "die Katze und der Hund"),
-             ("q4", "1234 !!"), ("q5", None), ("q1", "the cat and the dog")]
+             ("q4", "1234 !!"), ("q5", None), ("q1", "the cat and the dog"), ("q6", "x"), ("q7", "ü")]
     texts = spark.createDataFrame(probe, "record_id string, text string")
     got = {}
     for r in langid.lang_probabilities(texts, profiles).collect():
