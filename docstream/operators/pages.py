@@ -38,8 +38,8 @@ def current_pages(df: DataFrame) -> DataFrame:
         F.col("record_id").alias("_rid"),
         F.struct(*payload).alias("row"))
     picked = keyed.groupBy(*PAGE_KEY).agg(F.min(order).alias("_best"),
-                                          F.count_distinct("record_id").alias("versions"))
-    return picked.select(*PAGE_KEY, "_best.row.*", "versions")
+                                          F.collect_set("record_id").alias("_ids"))
+    return picked.select(*PAGE_KEY, "_best.row.*", F.size("_ids").cast("bigint").alias("versions"))
 
 
 def merge_documents(current: DataFrame) -> DataFrame:
@@ -73,17 +73,18 @@ def page_completeness(df: DataFrame) -> DataFrame:
     joined back by key, so no document's pages are gathered into one row.
     """
     keyed = with_source_key(df)
-    per_page = keyed.groupBy(*PAGE_KEY).agg(F.count_distinct("record_id").alias("_ids"))
-    per_doc = keyed.groupBy("source_record_id").agg(
-        F.max("page_count").alias("expected"),
-        F.count_distinct("page_count").alias("page_count_values"))
-    joined = per_page.join(per_doc, "source_record_id")
+    per_page = keyed.groupBy(*PAGE_KEY).agg(F.size(F.collect_set("record_id")).alias("_ids"))
+    totals = (keyed.select("source_record_id", "page_count").distinct()
+                   .groupBy("source_record_id")
+                   .agg(F.max("page_count").alias("expected"), F.count("page_count").alias("page_count_values")))
+    joined = per_page.join(totals, "source_record_id")
     in_range = (F.col("page_no") >= 1) & (F.col("page_no") <= F.col("expected"))
-    counted = joined.groupBy("source_record_id").agg(
+    result = joined.groupBy("source_record_id").agg(
+        F.max("expected").alias("expected"),
+        F.max("page_count_values").alias("page_count_values"),
         F.count_if(in_range).alias("present"),
         F.count_if(~F.coalesce(in_range, F.lit(False))).alias("out_of_range"),
         F.count_if(F.col("_ids") > 1).alias("re_recognised"))
-    result = per_doc.join(counted, "source_record_id")
     missing = F.col("expected") - F.col("present")
     ok = F.coalesce((missing == 0) & (F.col("out_of_range") == 0) & (F.col("page_count_values") == 1), F.lit(False))
     return result.select("source_record_id", "expected", "page_count_values", "present",
