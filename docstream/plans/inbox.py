@@ -215,3 +215,18 @@ def apply_user_script(spark: SparkSession, base: str, script=records.pdf_header_
     recs = inbox_records(spread(_inbox(spark, base)))
     out = records.apply_script(recs, script)
     return out.select("record_id", "path", "modification_time", "route", "error", "attributes")
+
+
+def inbox_failure_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """Unreadable PDF deliveries per scanner station and failure reason, with their bytes.
+
+    Each distinct delivery counts once; the reason is the PDF job's error.
+    """
+    inbox = spread(pdf_inputs(_inbox(spark, base)))
+    props = documents.pdf_metadata(version_key(inbox)).drop("content")
+    # Filter after the de-duplication: a filter on the route would otherwise be
+    # pushed into the parsing projections and inline every parsing step.
+    failed = (props.dropDuplicates(["path", "modification_time", "length", "content_sha256"])
+                   .where(F.col("route") == "failure"))
+    return (failed.groupBy(station(F.col("path")).alias("station"), "error")
+                  .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")))

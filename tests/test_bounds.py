@@ -87,3 +87,15 @@ def test_event_log_compaction_is_idempotent_and_merges(spark, sf001, scratch):
     assert merged.select("event_id").distinct().count() == merged.count()
     assert {r["event_day"] for r in merged.select("event_day").distinct().collect()} == \
         {r[0] for r in log.selectExpr("to_date(event_time)").distinct().collect()}
+
+
+def test_failure_breakdown_agrees_with_properties(spark, sf001):
+    from collections import Counter
+
+    from docstream.plans import inbox
+    breakdown = {(r["station"], r["error"]): r["files"] for r in inbox.inbox_failure_breakdown(spark, sf001).collect()}
+    failures = Counter()
+    for r in inbox.pdf_properties(spark, sf001).collect():
+        if r["route"] == "failure":
+            failures[(r["path"].split("/")[4], r["error"])] += 1
+    assert breakdown == dict(failures)
