@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docstream.functions.times import utc_date
 from docstream.functions import names
 from docstream.functions.binary import sha256_hex
 from docstream.operators import documents, pages, records, sessions
@@ -66,7 +67,7 @@ def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
 def inbox_intake_daily(spark: SparkSession, base: str) -> DataFrame:
     """Files, bytes and empty files arriving per station and UTC day."""
     rows = distinct_deliveries(_inbox(spark, base), ["path", "modification_time", "length"])
-    return (rows.groupBy(station(F.col("path")).alias("station"), F.to_date("modification_time").alias("day"))
+    return (rows.groupBy(station(F.col("path")).alias("station"), utc_date("modification_time").alias("day"))
                 .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"),
                      F.count_if(F.col("length") == 0).alias("empty_files")))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docstream.functions.times import utc_date
 from docstream.functions import names
 from docstream.functions import text as text_fn
 from docstream.operators import langid, languages, pages
@@ -92,7 +93,7 @@ def blank_page_report(spark: SparkSession, base: str) -> DataFrame:
 def daily_recognition_volume(spark: SparkSession, base: str) -> DataFrame:
     """Recognised records and characters per UTC day and language, superseded ones included."""
     records = _texts(spark, base).select("record_id", "recognized_at", "ocr_language", "text").dropDuplicates(["record_id"])
-    return (records.groupBy(F.to_date("recognized_at").alias("day"), "ocr_language")
+    return (records.groupBy(utc_date("recognized_at").alias("day"), "ocr_language")
                    .agg(F.count(F.lit(1)).alias("records"),
                         F.sum(F.coalesce(F.length("text"), F.lit(0))).cast("bigint").alias("characters")))
 
