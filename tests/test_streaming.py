@@ -129,3 +129,46 @@ def test_metadata_stream_routes_every_file(spark, scratch):
     attrs = spark.read.parquet(os.path.join(output, "attributes"))
     assert attrs.where(F.col("key") == "pdf.title").count() == props.where(
         (F.col("route") == "success") & F.col("title").isNotNull()).count()
+
+
+class WrapRenderer:
+    """Stand-in renderer for the test: wraps the page PDF behind a marker."""
+
+    def render(self, pdf: bytes, dpi: int) -> bytes:
+        if not pdf.startswith(b"%PDF-"):
+            raise ValueError("not a PDF page")
+        return b"RASTER\n" + pdf
+
+
+class UnwrapRecognizer:
+    """Stand-in recognizer for the test: returns the strings the wrapped page draws."""
+
+    def recognize(self, image: bytes, options: dict) -> str:
+        import re
+        if not image.startswith(b"RASTER\n"):
+            raise ValueError("not an image")
+        return " ".join(m.decode("latin-1") for m in re.findall(rb"\((.*?)\) Tj", image))
+
+
+def test_scan_to_text_stream_equals_batch(spark, scratch):
+    from docstream.plans.scan import run_scan_to_text, start_scan_to_text_stream
+    from test_pdf import CASES
+    codes = spark.createDataFrame([("eng", "en", True), ("fra", "fr", True)], "iso3 string, iso1 string, supported boolean")
+    root = os.path.join(scratch, "in")
+    for i, name in enumerate(["plain.pdf", "zero.pdf", "random.pdf", "utf16.pdf"]):
+        write(root, f"scan_fr_{i}/{name}", CASES[name], dt.datetime(2026, 3, 1) + dt.timedelta(seconds=i))
+    out = os.path.join(scratch, "out")
+    drain(start_scan_to_text_stream(spark, root, os.path.join(scratch, "ck"), out, max_files=2, trigger_seconds=0.1,
+                                    codes=codes, renderer=WrapRenderer(), recognizer=UnwrapRecognizer()))
+    streamed = spark.read.parquet(out)
+    batch_out = os.path.join(scratch, "batch")
+    from docstream.sources.files import scan_files
+    run_scan_to_text(scan_files(spark, root).drop("relative_path"), batch_out, codes=codes,
+                     renderer=WrapRenderer(), recognizer=UnwrapRecognizer())
+    batch = spark.read.parquet(batch_out)
+    key = ["route", "stage", "filename", "text", "error"]
+    assert sorted(map(tuple, streamed.select(key).collect())) == sorted(map(tuple, batch.select(key).collect()))
+    texts = {r["filename"]: r["text"] for r in batch.where("route = 'ocr'").collect()}
+    assert texts == {"plain_00001.txt": "first page", "plain_00002.txt": "second page", "utf16_00001.txt": "p"}
+    failures = {r["stage"] for r in batch.where("route = 'failure'").collect()}
+    assert failures == {"split"}
