@@ -121,12 +121,12 @@ def test_metadata_stream_routes_every_file(spark, scratch):
     write(root, "st/.skipped.pdf", CASES["plain.pdf"], dt.datetime(2026, 3, 2))
     drain(ingest.start_metadata_stream(spark, root, "file:" + root + "/", checkpoint, output, max_files=4,
                                        trigger_seconds=0.1))
-    props = spark.read.parquet(os.path.join(output, "properties"))
+    props = ingest.read_properties(spark, output)
     assert props.count() == len(CASES)
     assert props.where(F.col("path").endswith(".skipped.pdf")).count() == 0
     routes = {r["path"].rsplit("/", 1)[1]: r["route"] for r in props.collect()}
     assert routes["plain.pdf"] == "success" and routes["random.pdf"] == "failure"
-    attrs = spark.read.parquet(os.path.join(output, "attributes"))
+    attrs = ingest.read_attribute_log(spark, output)
     assert attrs.where(F.col("key") == "pdf.title").count() == props.where(
         (F.col("route") == "success") & F.col("title").isNotNull()).count()
 
