@@ -140,8 +140,10 @@ def pdf_backend_triage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def readable_plain(inbox: DataFrame) -> DataFrame:
+    """Readable files of the metadata job that the PDF triage covers (PDF names) and marks plain."""
     props = batch_properties(inbox)
-    return props.where((F.col("route") == "success") & (F.col("kind") == "plain"))
+    return props.where((F.col("route") == "success") & (F.col("kind") == "plain")
+                       & documents.is_pdf_name(names.base_name("path")))
 
 
 def pdf_attribute_log(spark: SparkSession, base: str) -> DataFrame:
