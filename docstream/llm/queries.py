@@ -4,10 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docstream.llm.byte_pairs import encode_texts
+from docstream.llm.mixing import mix_sources
 from docstream.llm.near_duplicates import near_duplicates
+from docstream.llm.repeats import remove_repeats
+from docstream.llm.suffixes import shared_passages
 from docstream.sources.tables import read_table
 
 
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate group and keeper flag of every document."""
     return near_duplicates(read_table(spark, base, "documents"))
+
+
+def source_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Words that a weighted mix of all sources takes from every document."""
+    return mix_sources(read_table(spark, base, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without passages that earlier documents hold."""
+    return remove_repeats(read_table(spark, base, "documents")).drop("kept_text")
+
+
+def passage_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Word ranges that every document shares with others."""
+    return shared_passages(read_table(spark, base, "documents"))
+
+
+def token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Token count and digests of the encoding of every document."""
+    return encode_texts(read_table(spark, base, "documents")).drop("ids")
