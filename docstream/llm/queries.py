@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docstream.llm.byte_pairs import encode_texts
+from docstream.llm.fingerprints import fingerprint_documents
+from docstream.llm.languages import held_out_languages
 from docstream.llm.mixing import mix_sources
 from docstream.llm.near_duplicates import near_duplicates
 from docstream.llm.repeats import remove_repeats
@@ -35,3 +37,13 @@ def passage_matches(spark: SparkSession, base: str) -> DataFrame:
 def token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Token count and digests of the encoding of every document."""
     return encode_texts(read_table(spark, base, "documents")).drop("ids")
+
+
+def text_fingerprints(spark: SparkSession, base: str) -> DataFrame:
+    """Phrase fingerprints of every document and of its edited form."""
+    return fingerprint_documents(read_table(spark, base, "documents"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted language of every document."""
+    return held_out_languages(read_table(spark, base, "documents"))

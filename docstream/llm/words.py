@@ -59,6 +59,11 @@ def _sequence_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, bas
     return (sums[ends] - sums[starts]) * down[starts]
 
 
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each byte range of ``data``; equal bytes have equal hashes."""
+    return mix(_sequence_sums(_CODES[data], starts, ends, _BYTE_BASE))
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and the offsets of its rows; null counts as empty."""
     if column.null_count:
