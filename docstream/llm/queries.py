@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from docstream.llm.byte_pairs import encode_texts
 from docstream.llm.fingerprints import fingerprint_documents
 from docstream.llm.languages import held_out_languages
+from docstream.llm.markov_model import score_texts
 from docstream.llm.mixing import mix_sources
 from docstream.llm.near_duplicates import near_duplicates
+from docstream.llm.neighbours import nearest_neighbours
+from docstream.llm.personal_data import find_personal_data
 from docstream.llm.repeats import remove_repeats
 from docstream.llm.suffixes import shared_passages
 from docstream.sources.tables import read_table
@@ -47,3 +50,18 @@ def text_fingerprints(spark: SparkSession, base: str) -> DataFrame:
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """Predicted language of every document."""
     return held_out_languages(read_table(spark, base, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return nearest_neighbours(read_table(spark, base, "embeddings"))
+
+
+def text_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Language-model score of every document."""
+    return score_texts(read_table(spark, base, "documents"))
+
+
+def personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data found in every document."""
+    return find_personal_data(read_table(spark, base, "documents"))
