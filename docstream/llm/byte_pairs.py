@@ -9,10 +9,12 @@ bytes extends the table without touching it; the encoding is read off backwards.
 from __future__ import annotations
 
 import base64
+import functools
 import hashlib
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -21,7 +23,7 @@ from docstream.llm.words import slices
 from docstream.session import ship_package
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Pieces remembered per Python worker: a bound on memory only; forgotten pieces are encoded again.
+# Pieces remembered per Python worker: a bound on memory only; others are encoded each time.
 REMEMBERED = 300_000
 
 
@@ -32,37 +34,56 @@ class BytePairs:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=1)
-        self.beside: dict[tuple[bytes, bytes], bool] = {}
-        self.whole: dict[bytes, bool] = {}
+        self.parts: dict[bytes, tuple[bytes, bytes] | None] = {}
+        self.follows: dict[tuple[bytes, bytes], bool] = {}
 
     @classmethod
     def load(cls, lines: str) -> BytePairs:
         """Read a rank file: a base64 token and its id on each line."""
         return cls({base64.b64decode(token): int(rank) for token, rank in map(str.split, lines.splitlines()) if token})
 
-    def merged(self, parts: list[bytes]) -> list[bytes]:
-        """Join neighbours with the lowest rank, leftmost first, until none can be joined."""
+    def merged(self, parts: list[bytes], whole: bytes) -> list[bytes]:
+        """Join neighbours with the lowest rank, leftmost first, until only ``whole`` could follow."""
         while len(parts) > 1:
             rank, i = min((self.ranks.get(a + b, 1 << 60), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == 1 << 60:
+            if rank == 1 << 60 or parts[i] + parts[i + 1] == whole:
                 break
             parts = parts[:i] + [parts[i] + parts[i + 1]] + parts[i + 2:]
         return parts
 
-    def reachable(self, token: bytes) -> bool:
-        if token not in self.whole:
-            self.whole[token] = self.merged([token[i:i + 1] for i in range(len(token))]) == [token]
-        return self.whole[token]
+    def halves(self, token: bytes) -> tuple[bytes, bytes] | None:
+        """The two tokens whose merge completes ``token``; None if merging never makes it whole."""
+        if token not in self.parts:
+            parts = self.merged([token[i:i + 1] for i in range(len(token))], token)
+            self.parts[token] = (parts[0], parts[1]) if len(parts) == 2 else None
+        return self.parts[token]
+
+    def can_follow(self, left: bytes, right: bytes) -> bool:
+        """Whether ``right`` can stand in an encoding, next to ``left`` unless that is empty."""
+        if len(self.follows) > REMEMBERED:
+            self.follows.clear()
+        fits = (len(right) == 1 or self.halves(right) is not None) and (not left or self.compatible(left, right))
+        self.follows[left, right] = fits
+        return fits
 
     def compatible(self, left: bytes, right: bytes) -> bool:
-        """Whether merging the bytes of both tokens gives just these two."""
-        pair = (left, right)
-        if pair not in self.beside:
-            if len(self.beside) > REMEMBERED:
-                self.beside.clear()
-            text = left + right
-            self.beside[pair] = self.merged([text[i:i + 1] for i in range(len(text))]) == [left, right]
-        return self.beside[pair]
+        """Whether merging leaves these two tokens side by side.
+
+        Undoes their merges from the last one back. Whenever two parts met at the border, their
+        own merge must not have been due before one of them was taken up into its token.
+        """
+        ranks, taken = self.ranks, 1 << 60
+        while ranks.get(left + right, taken) >= taken:
+            left_rank = ranks[left] if len(left) > 1 else -1
+            right_rank = ranks[right] if len(right) > 1 else -1
+            if left_rank > right_rank:
+                taken, left = left_rank, self.halves(left)[1]
+            elif right_rank >= 0:
+                # Of equal merges the leftmost comes first, which is the one at the border.
+                taken, right = right_rank + 1, self.halves(right)[0]
+            else:
+                return True
+        return False
 
     def extend(self, data: bytes, last: list[bytes]) -> list[bytes]:
         """Append to ``last`` the last token of every prefix of ``data`` that it lacks.
@@ -72,19 +93,21 @@ class BytePairs:
         """
         if not last:
             last.append(b"")
+        ranks, follows = self.ranks, self.follows
         for end in range(len(last), len(data) + 1):
-            for start in range(max(0, end - self.longest), end):
+            for start in range(end - self.longest if end > self.longest else 0, end):
                 token = data[start:end]
-                if token in self.ranks and self.reachable(token) and (
-                        not start or self.compatible(last[start], token)):
-                    last.append(token)
-                    break
+                if token in ranks:
+                    fits = follows.get((last[start], token))
+                    if fits or fits is None and self.can_follow(last[start], token):
+                        last.append(token)
+                        break
             else:
                 raise ValueError(f"no token ends at byte {end}")
         return last
 
     def encode_piece(self, data: bytes) -> list[int]:
-        if data in self.ranks and self.reachable(data):
+        if data in self.ranks and self.can_follow(b"", data):
             return [self.ranks[data]]
         last, end, ids = self.extend(data, []), len(data), []
         while end:
@@ -96,36 +119,44 @@ class BytePairs:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-def _encode(lines: str):
+@functools.lru_cache(1)
+def _worker_tables(lines: str) -> tuple[BytePairs, dict[str, str], dict[str, bytes]]:
+    """The coder, and by piece its ids as text and the bytes decoded from them; kept between tasks."""
+    return BytePairs.load(lines), {}, {}
+
+
+def _encode(lines: str, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, split = BytePairs.load(lines), regex.compile(SPLIT).findall
-        known: dict[str, list[int]] = {}
+        (coder, known, decoded), split = _worker_tables(lines), regex.compile(SPLIT).findall
         for batch in slices(batches):
-            columns: list[list] = [[], [], [], []]
+            rows = []
             for text in batch.column("text").to_pylist():
-                ids: list[int] = []
-                for piece in split(text or ""):
-                    own = known.get(piece)
-                    if own is None:
-                        if len(known) > REMEMBERED:
-                            known.clear()
-                        own = known[piece] = coder.encode_piece(piece.encode())
-                    ids += own
-                row = (ids, len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
-                       hashlib.sha256(coder.decode(ids)).hexdigest())
-                for column, value in zip(columns, row):
-                    column.append(value)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(columns[0], pa.list_(pa.int32())),
-                                   pa.array(columns[1], pa.int64()), *(pa.array(c, pa.string()) for c in columns[2:])],
-                                  names=["doc_id", "ids", "n_tokens", "ids_sha256", "decoded_sha256"])
+                pieces = split(text or "")
+                new = set(pieces).difference(known)
+                for piece in new:
+                    ids = coder.encode_piece(piece.encode())
+                    known[piece], decoded[piece] = ",".join(map(str, ids)), coder.decode(ids)
+                line = ",".join(map(known.__getitem__, pieces))
+                rows.append((line, line.count(",") + 1 if line else 0, hashlib.sha256(line.encode()).hexdigest(),
+                             hashlib.sha256(b"".join(map(decoded.__getitem__, pieces))).hexdigest()))
+                if len(known) > REMEMBERED:
+                    for piece in new:
+                        del known[piece], decoded[piece]
+            line, count, *digests = zip(*rows)
+            columns = [batch.column("doc_id"), pa.array(count, pa.int64()), *(pa.array(d, pa.string()) for d in digests)]
+            names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+            if with_ids:
+                columns.append(pa.array([np.array(x.split(",") if x else [], np.int32) for x in line], pa.list_(pa.int32())))
+                names.append("ids")
+            yield pa.record_batch(columns, names=names)
     return run
 
 
-def encode_texts(documents: DataFrame, rank_file: str | None = None) -> DataFrame:
+def encode_texts(documents: DataFrame, rank_file: str | None = None, with_ids: bool = True) -> DataFrame:
     """Token ids of every whole text, with digests of the ids and of the text decoded from them.
 
-    Takes ``doc_id`` and ``text``; returns ``doc_id, ids, n_tokens, ids_sha256,
-    decoded_sha256``. ``rank_file`` names a byte-level rank file on the driver; the default is
+    Takes ``doc_id`` and ``text``; returns ``doc_id, n_tokens, ids_sha256,
+    decoded_sha256`` and, unless left out, ``ids``. ``rank_file`` names a byte-level rank file on the driver; the default is
     the multilingual one in ``TOKENIZER_DIR``. Special tokens are ordinary text. A null text
     counts as empty and has no tokens.
     """
@@ -134,4 +165,5 @@ def encode_texts(documents: DataFrame, rank_file: str | None = None) -> DataFram
     with open(path, encoding="ascii") as file:
         lines = file.read()
     return documents.select(documents["doc_id"].cast("long").alias("doc_id"), "text").mapInArrow(
-        _encode(lines), "doc_id long, ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        _encode(lines, with_ids),
+        "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids)

@@ -39,7 +39,7 @@ def passage_matches(spark: SparkSession, base: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, base: str) -> DataFrame:
     """Token count and digests of the encoding of every document."""
-    return encode_texts(read_table(spark, base, "documents")).drop("ids")
+    return encode_texts(read_table(spark, base, "documents"), with_ids=False)
 
 
 def text_fingerprints(spark: SparkSession, base: str) -> DataFrame:
