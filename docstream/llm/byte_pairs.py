@@ -24,7 +24,7 @@ from docstream.session import ship_package
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces remembered per Python worker: a bound on memory only; others are encoded each time.
-REMEMBERED = 300_000
+REMEMBERED, REMEMBERED_LENGTH = 600_000, 64
 
 
 class BytePairs:
@@ -139,8 +139,9 @@ def _encode(lines: str, with_ids: bool):
                 line = ",".join(map(known.__getitem__, pieces))
                 rows.append((line, line.count(",") + 1 if line else 0, hashlib.sha256(line.encode()).hexdigest(),
                              hashlib.sha256(b"".join(map(decoded.__getitem__, pieces))).hexdigest()))
-                if len(known) > REMEMBERED:
-                    for piece in new:
+                full = len(known) > REMEMBERED
+                for piece in new:
+                    if full or len(piece) > REMEMBERED_LENGTH:
                         del known[piece], decoded[piece]
             line, count, *digests = zip(*rows)
             columns = [batch.column("doc_id"), pa.array(count, pa.int64()), *(pa.array(d, pa.string()) for d in digests)]
