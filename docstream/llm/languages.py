@@ -26,7 +26,7 @@ def fit(labelled: DataFrame, per_language: int = 1500) -> tuple[Network, list[st
     sample = (labelled.filter("lang is not null and text rlike '\\\\p{L}'")
                       .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language)
                       .select("lang", F.substring(F.encode("text", "UTF-8"), start.cast("int") + 1,
-                                                  F.lit(TRAIN_WINDOW)).alias("window")).toPandas())
+                                                  F.lit(TRAIN_WINDOW)).alias("window")).toArrow().to_pandas())
     if sample.empty:
         return None
     names = sorted(set(sample["lang"]))

@@ -206,10 +206,10 @@ def _score(vocabulary, model):
 
 
 def _vocabulary(counts: DataFrame, ends: int) -> Vocabulary:
-    frequent = counts.orderBy(F.desc("n"), "word").limit(LOOKED_UP).toPandas()
+    frequent = counts.orderBy(F.desc("n"), "word").limit(LOOKED_UP).toArrow().to_pandas()
     words, numbers = frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
     group = F.pmod("word", F.lit(SHARED_CLASSES))
-    sums = counts.groupBy(group.alias("g")).agg(F.sum("n"), F.count("*")).toPandas().to_numpy(np.int64).reshape(-1, 3)
+    sums = counts.groupBy(group.alias("g")).agg(F.sum("n"), F.count("*")).toArrow().to_pandas().to_numpy(np.int64).reshape(-1, 3)
     tokens, distinct = np.zeros(SHARED_CLASSES, np.int64), np.zeros(SHARED_CLASSES, np.int64)
     tokens[sums[:, 0]], distinct[sums[:, 0]] = sums[:, 1], sums[:, 2]
     groups = (words.view(np.uint64) % np.uint64(SHARED_CLASSES)).astype(np.int32)
@@ -258,7 +258,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
     shared = spark.sparkContext.broadcast(vocabulary)
     for _ in range(PASSES):
         sums = learned.mapInArrow(_expect(shared, spark.sparkContext.broadcast(model)), "at int, n double") \
-                      .groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+                      .groupBy("at").agg(F.sum("n").alias("n")).toArrow().to_pandas()
         flat = np.zeros(STATES + STATES * STATES + CLASSES * STATES)
         flat[sums["at"].to_numpy(np.int64)] = sums["n"]
         start, moves, emits = np.split(flat, [STATES, STATES + STATES * STATES])

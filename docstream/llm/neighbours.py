@@ -101,7 +101,7 @@ def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10) -> Dat
         return spark.createDataFrame([], schema)
     rows = rows.filter(F.size("embedding") == size["size"])
     projection = np.random.default_rng(5).normal(size=(size["size"], DIMENSIONS))
-    sample = rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).select("embedding").toPandas()["embedding"]
+    sample = rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).select("embedding").toArrow().to_pandas()["embedding"]
     boxes = leaf_boxes(np.stack(sample.to_list()) @ projection, math.ceil(size["count"] / LEAF_ROWS))
     factor = radius_factor()
 
