@@ -1,7 +1,7 @@
 """Near-duplicate documents by a multi-index Hamming join of minimum-hash signatures.
 
 Documents are linked when the Jaccard similarity of their word shingles reaches a
-threshold. Each distinct shingle set gets a signature of 32 symbols. Signatures are cut
+threshold. Each distinct shingle set gets a signature whose first 32 symbols are cut
 into 8 chunks of 4; a pair that differs in at most 15 symbols has, by the pigeonhole
 principle, a chunk with at most one error, and agrees on one of the four ways to leave a
 symbol of that chunk out. A pair at similarity 0.85 exceeds 15 differences with a
@@ -30,9 +30,11 @@ from docstream.session import ship_package
 
 SHINGLE_WORDS = 5
 CHUNKS, CHUNK_SYMBOLS, SYMBOL_BITS = 8, 4, 16
+# The second half of a signature is not bucketed; it sharpens the estimate within a bucket.
+SYMBOLS = 2 * CHUNKS * CHUNK_SYMBOLS
 # Crowded buckets: the number of leaders, and the differing symbols up to which members are compared with them.
-LEADERS, LEADER_ERRORS = 32, 11
-_FACTORS = np.random.default_rng(7).integers(1, 1 << 63, CHUNKS * CHUNK_SYMBOLS, dtype=np.uint64) | np.uint64(1)
+LEADERS, LEADER_ERRORS = 32, 18
+_FACTORS = np.random.default_rng(7).integers(1, 1 << 63, SYMBOLS, dtype=np.uint64) | np.uint64(1)
 
 
 def signatures(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -81,7 +83,7 @@ def _bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
             symbols = np.frombuffer(b"".join(batch.column("signature").to_pylist()), ">u2")
-            keys = bucket_keys(symbols.reshape(batch.num_rows, -1))
+            keys = bucket_keys(symbols.reshape(batch.num_rows, -1)[:, :CHUNKS * CHUNK_SYMBOLS])
             yield pa.record_batch([
                 pa.array(np.repeat(batch.column("node").to_numpy(), keys.shape[1])), pa.array(keys.ravel())],
                 names=["node", "key"])
