@@ -25,8 +25,8 @@ def components(edges: DataFrame) -> DataFrame:
     while state[0]:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        large = (both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                     .filter("a <> b").distinct())
+        large = (edges.join(least.withColumnRenamed("a", "b"), "b").select("a", F.col("m").alias("b"))
+                      .filter("a <> b").distinct())
         large = stored(large, "links")
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = (large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))

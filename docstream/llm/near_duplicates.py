@@ -183,8 +183,9 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     shared = buckets.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
     members = stored(buckets.join(shared, "key"), "bucket-members")
     links = _linked(stored(_hub_pairs(members), "hub-pairs"), rows, percent)
-    closer = stored(_leader_pairs(members, nodes, stored(components(links), "components")), "leader-pairs")
-    links = links.unionByName(_linked(closer, rows, percent))
+    roots = stored(components(links), "components")
+    closer = stored(_leader_pairs(members, nodes, roots), "leader-pairs")
+    links = roots.toDF("a", "b").unionByName(_linked(closer, rows, percent))
     groups = (nodes.select("node", "first_id").join(stored(components(links), "components"), "node", "left")
                    .withColumn("root", F.coalesce("root", "node")))
     least = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
