@@ -28,13 +28,13 @@ def word_grams(word: Column, max_n: int = MAX_GRAM) -> Column:
     """Grams of 1 to ``max_n`` characters of one letter run padded with a space each side.
 
     The lone space is never a gram. Characters are code points. Overlapping
-    grams come from zero-width lookahead matches, so no lambda is evaluated
+    grams come from lookahead matches that step by whole characters, so no lambda is evaluated
     per gram and the expression stays in generated code.
     """
     padded = F.concat(F.lit(" "), word, F.lit(" "))
     parts = [F.regexp_extract_all(word, F.lit("(.)"), 1)]
     for n in range(2, max_n + 1):
-        parts.append(F.regexp_extract_all(padded, F.lit("(?=(" + "." * n + "))"), 1))
+        parts.append(F.regexp_extract_all(padded, F.lit("(?=(" + "." * n + "))."), 1))
     return F.concat(*parts)
 
 

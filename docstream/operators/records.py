@@ -36,7 +36,7 @@ DEFAULT_ENGINE_MODE = 2
 DEFAULT_LANGUAGE = "eng"
 DEFAULT_DATA_DIR = "/usr/share/tesseract-ocr/tessdata/"
 
-_INT_PATTERN = r"^[+-]?[0-9]+$"
+_INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -113,7 +113,7 @@ def pdf_properties(spark: SparkSession, base: str) -> DataFrame:
     unique = props.dropDuplicates(["path", "modification_time", "length", "content_sha256"])
     target = shared_dir(spark, "pdf_properties")
     records.write_by_route(unique, target)
-    return spark.read.parquet(target).select("path", "modification_time", *PROPERTY_OUTPUT[1:])
+    return spark.read.schema(unique.schema).parquet(target).select("path", "modification_time", *PROPERTY_OUTPUT[1:])
 
 
 def latest_versions(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -191,8 +191,9 @@ def split_pdf_documents(inbox: DataFrame) -> DataFrame:
 def pdf_split_pages(spark: SparkSession, base: str) -> DataFrame:
     """Split every inbox PDF into page records; write pages, originals and failures by route."""
     target = shared_dir(spark, "pdf_split_pages")
-    records.write_by_route(split_pdf_documents(_inbox(spark, base)), target)
-    return spark.read.parquet(target).select(*SPLIT_OUTPUT)
+    pages = split_pdf_documents(_inbox(spark, base))
+    records.write_by_route(pages, target)
+    return spark.read.schema(pages.schema).parquet(target).select(*SPLIT_OUTPUT)
 
 
 def text_split_pages(spark: SparkSession, base: str) -> DataFrame:

@@ -12,7 +12,6 @@ from docstream.sources.tables import read_table
 
 TOP_GRAMS = 10
 HOLDOUT_MODULUS = 5
-HOLDOUT_MAX_CHARS = 1000
 
 
 def _texts(spark: SparkSession, base: str) -> DataFrame:
@@ -62,7 +61,7 @@ def langid_holdout_accuracy(spark: SparkSession, base: str) -> DataFrame:
     train = labelled.where(F.col("page_no") % HOLDOUT_MODULUS != 0)
     test = labelled.where((F.col("page_no") % HOLDOUT_MODULUS == 0) & text_fn.has_letter("text"))
     profiles = langid.train_profiles(train, "text", "lang_label")
-    ranked = langid.lang_probabilities(test, profiles, max_chars=HOLDOUT_MAX_CHARS)
+    ranked = langid.lang_probabilities(test, profiles, max_chars=None)
     predicted = langid.top_prediction(ranked)
     scored = test.join(predicted, "record_id", "left")
     return (scored.groupBy("lang_label")
@@ -111,7 +110,8 @@ def approx_distinct_grams(spark: SparkSession, base: str) -> DataFrame:
     grams = langid.weighted_grams(words, ("lang_label",))
     estimate = grams.groupBy("lang_label").agg(F.approx_count_distinct("gram", 0.01).alias("distinct_grams"))
     pages_ = texts.groupBy("lang_label").agg(F.count_distinct("record_id").alias("pages"))
-    return estimate.join(pages_, "lang_label").select("lang_label", "distinct_grams", "pages")
+    return pages_.join(estimate, "lang_label", "left").select(
+        "lang_label", F.coalesce("distinct_grams", F.lit(0)).cast("bigint").alias("distinct_grams"), "pages")
 
 
 def profile_drift(spark: SparkSession, base: str) -> DataFrame:

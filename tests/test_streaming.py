@@ -78,7 +78,7 @@ def test_hourly_counts_stream_equals_batch(spark, scratch):
     for max_files in (2, 100):
         stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", max_files).parquet(watched)
         drain(events.start_hourly_counts(spark, stream, checkpoint, output, trigger_seconds=0.1))
-    got = sorted(tuple(r) for r in spark.read.parquet(os.path.join(output, "current")).collect())
+    got = sorted(tuple(r) for r in spark.read.parquet(os.path.join(output, "current")).drop("event_day").collect())
     want = sorted(tuple(r) for r in events.hourly_event_counts(df).collect())
     assert got == want
 
