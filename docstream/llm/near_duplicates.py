@@ -8,10 +8,10 @@ symbol of that chunk out. A pair at similarity 0.85 exceeds 15 differences with
 probability of about one in a million.
 
 A bucket (documents that agree on such a key) may hold a large part of the corpus, so its
-pairs are never listed. Its members are first compared with one central member, the hub.
-Members that the hub leaves in different groups are then compared with further central
-members of each of their 32 buckets, where the signatures allow a link.
-Every comparison is exact, on the full shingle sets.
+pairs are never listed. Tasks compare its members by parity sketches, which can't miss a
+link, and return a spanning forest of the possible links. Where a link of a forest turns
+out too weak, the possible links between different groups are all examined. Every link is
+confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -32,8 +32,12 @@ SHINGLE_WORDS = 5
 CHUNKS, CHUNK_SYMBOLS, SYMBOL_BITS = 8, 4, 16
 # The second half of a signature is not bucketed; it sharpens the estimate within a bucket.
 SYMBOLS = 2 * CHUNKS * CHUNK_SYMBOLS
-# Crowded buckets: the number of leaders, and the differing symbols up to which members are compared with them.
-LEADERS, LEADER_ERRORS = 32, 18
+# Differing symbols of a whole signature that a link may have; only sets too large for the sketch need this test.
+ERRORS, LARGE_SETS = 24, 2000
+SKETCH_BITS = 1024
+# Distinct texts of a bucket that one task compares with each other (or with as many others).
+BLOCK = 1024
+_UNLINKED = np.float32(2)
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, SYMBOLS, dtype=np.uint64) | np.uint64(1)
 
 
@@ -46,6 +50,15 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return symbols
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether each of ``SKETCH_BITS`` hash values occurs an odd number of times, as packed bits.
+
+    Two sketches differ in at most as many bits as the sets have shingles that are not shared.
+    """
+    places = (mix(shingles) % np.uint64(SKETCH_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=SKETCH_BITS).astype(np.uint8) & 1)
+
+
 def bucket_keys(symbols: np.ndarray) -> np.ndarray:
     """Keys of every signature: one for each symbol that its chunk can leave out."""
     keys = np.empty(symbols.shape, np.int64)
@@ -60,22 +73,25 @@ def bucket_keys(symbols: np.ndarray) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, 64-bit identity and signature of each text's shingle set."""
+    """Size, 64-bit identity, signature and sketch of each text's shingle set."""
     for batch in slices(batches):
         shingles, offsets = Words(batch.column("text")).shingles(SHINGLE_WORDS)
         full = np.flatnonzero(np.diff(offsets))
+        sketch: list = [None] * batch.num_rows
         sizes, nodes = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.uint64)
         for i in full:
             own = np.unique(shingles[offsets[i]: offsets[i + 1]])
             sizes[i], nodes[i] = len(own), mix(own).sum(dtype=np.uint64)
+            sketch[i] = parity_sketch(own).tobytes()
         signature: list = [None] * batch.num_rows
         if len(full):
             for i, row in zip(full, signatures(shingles, np.append(offsets[full], offsets[-1]))):
                 signature[i] = row.tobytes()
         yield pa.record_batch([
             batch.column("doc_id"), batch.column("text"), pa.array(sizes),
-            pa.array(nodes.view(np.int64), mask=sizes == 0), pa.array(signature, pa.binary())],
-            names=["doc_id", "text", "n_shingles", "node", "signature"])
+            pa.array(nodes.view(np.int64), mask=sizes == 0), pa.array(signature, pa.binary()),
+            pa.array(sketch, pa.binary())],
+            names=["doc_id", "text", "n_shingles", "node", "signature", "sketch"])
 
 
 def _bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,34 +105,68 @@ def _bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["node", "key"])
 
 
-def _led_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of bucket members with their bucket's leaders that are in other groups and differ in few symbols.
-
-    Rows come sorted by bucket, most central member first. The first members of a bucket in
-    a partition are its leaders there, so a bucket may be spread over many partitions.
-    """
-    bucket, leaders = None, []
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each ``key`` and ``part`` together; input comes sorted by them."""
+    held = None
     for batch in batches:
-        key, node, root = (batch.column(c).to_numpy() for c in ("key", "node", "root"))
-        symbols = np.frombuffer(b"".join(batch.column("signature").to_pylist()), ">u2").reshape(len(key), -1)
-        cuts = np.flatnonzero(np.diff(key, prepend=key[:1] + 1, append=key[-1:] + 1)) if len(key) else []
-        found = []
+        if not batch.num_rows:
+            continue
+        held = batch if held is None else pa.concat_batches([held, batch])
+        key, part = held.column("key").to_numpy(), held.column("part").to_numpy()
+        cuts = [0, *(np.flatnonzero((key[1:] != key[:-1]) | (part[1:] != part[:-1])) + 1)]
         for start, end in zip(cuts[:-1], cuts[1:]):
-            if key[start] != bucket:
-                bucket, leaders = key[start], []
-            for lead_node, lead_root, lead in leaders:
-                errors = (symbols[start:end] != lead).sum(axis=1)
-                near = start + np.flatnonzero((errors <= LEADER_ERRORS) & (root[start:end] != lead_root))
-                found.append((node[near], np.full(len(near), lead_node)))
-            for i in range(start, min(end, start + LEADERS - len(leaders))):
-                errors = (symbols[i + 1:end] != symbols[i]).sum(axis=1)
-                near = i + 1 + np.flatnonzero((errors <= LEADER_ERRORS) & (root[i + 1:end] != root[i]))
-                found.append((node[near], np.full(len(near), node[i])))
-                leaders.append((node[i], root[i], symbols[i].copy()))
-        if found:
-            a, b = (np.concatenate(side) for side in zip(*found))
-            pairs = np.unique(np.stack([np.maximum(a, b), np.minimum(a, b)], axis=1), axis=0)
-            yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+            yield held.slice(start, end - start)
+        held = held.slice(cuts[-1])
+    if held is not None:
+        yield held
+
+
+def _bytes(column: pa.Array, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
+
+
+def _distances(cell: pa.RecordBatch, percent: int) -> np.ndarray:
+    """Share of shingles in which two sets seem to differ, or ``_UNLINKED`` where they can't be linked."""
+    size, root = cell.column("n_shingles").to_numpy().astype(np.float32), cell.column("root").to_numpy()
+    bits = np.unpackbits(_bytes(cell.column("sketch"), "u1"), axis=1).astype(np.float32)
+    ones, total = bits.sum(axis=1), size[:, None] + size
+    distance = (ones[:, None] + ones - 2 * (bits @ bits.T)) / total
+    # 100 * shared >= percent * united, written for the shingles that are not shared.
+    linked = (distance <= (100 - percent) / (100 + percent) + 1e-6) & (root[:, None] != root)
+    linked &= 100 * np.minimum(size[:, None], size) >= percent * np.maximum(size[:, None], size)
+    if size.max() > LARGE_SETS:
+        symbols = _bytes(cell.column("signature"), ">u2")
+        for i in np.flatnonzero(size > LARGE_SETS):
+            others = np.flatnonzero(linked[i])
+            linked[i, others] = linked[others, i] = (symbols[others] != symbols[i]).sum(axis=1) <= ERRORS
+    return np.where(linked, distance, _UNLINKED)
+
+
+def _forest(distance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both ends of the links of a shortest spanning forest."""
+    reach, source = np.full(len(distance), _UNLINKED), np.full(len(distance), -1)
+    waiting = np.ones(len(distance), bool)
+    for _ in range(len(distance)):
+        i = reach.argmin()
+        reach[i], waiting[i] = np.inf, False
+        closer = waiting & (distance[i] < reach)
+        reach[closer], source[closer] = distance[i, closer], i
+    ends = np.flatnonzero(source >= 0)
+    return ends, source[ends]
+
+
+def _possible_links(percent: int, every: bool):
+    """Links that the sketches allow between members of different groups: ``every`` one or a spanning forest."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in _cells(batches):
+            distance = _distances(cell, percent)
+            if (distance < _UNLINKED).any():
+                a, b = np.nonzero(np.triu(distance < _UNLINKED)) if every else _forest(distance)
+                node = cell.column("node").to_numpy()
+                yield pa.record_batch([
+                    pa.array(np.maximum(node[a], node[b])), pa.array(np.minimum(node[a], node[b])),
+                    pa.array(np.full(len(a), cell.column("key")[0].as_py()))], names=["a", "b", "key"])
+    return run
 
 
 def _compare(percent: int):
@@ -143,23 +193,22 @@ def _linked(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
                   "similar-pairs")
 
 
-def _hub_pairs(members: DataFrame) -> DataFrame:
-    """Each member of a bucket with the bucket's hub: the member that shares most buckets with others."""
-    central = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    hubs = (members.join(central, "node").groupBy("key")
-                   .agg(F.max(F.struct("weight", "node"))["node"].alias("hub")))
-    return (members.join(hubs, "key").filter("node <> hub")
-                   .select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
+def _bucket_links(members: DataFrame, nodes: DataFrame, percent: int, every: bool) -> DataFrame:
+    """Possible links ``a, b, key`` between members of a bucket that are in different groups (``root``).
 
-
-def _leader_pairs(members: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Members of crowded buckets with the most central members, where their groups still differ."""
-    central = members.groupBy("node").agg((-F.sum("size")).alias("order"))
-    ready = (members.filter("size > 2").join(central, "node").join(roots, "node", "left")
-                    .join(nodes.select("node", "signature"), "node")
-                    .select("key", "order", "node", F.coalesce("root", "node").alias("root"), "signature"))
-    return (ready.repartitionByRange("key", "order", "node").sortWithinPartitions("key", "order", "node")
-                 .mapInArrow(_led_pairs, "a long, b long").distinct())
+    A bucket of many members is dealt to several tasks by blocks. For ``every`` link each
+    two blocks meet; for a forest, each block meets the first.
+    """
+    blocks = F.ceil(F.col("size") / BLOCK)
+    dealt = members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.hash("node"), "blocks"))
+    if every:
+        meets = F.expr("transform(sequence(0L, blocks - 1), i -> least(i, block) * blocks + greatest(i, block))")
+    else:
+        meets = F.expr("if(block = 0, sequence(0L, blocks - 1), array(block))")
+    return (dealt.select("key", "node", F.explode(meets).alias("part")).join(nodes, "node")
+                 .select("key", "part", "node", "root", "n_shingles", "signature", "sketch")
+                 .repartition("key", "part").sortWithinPartitions("key", "part", "node")
+                 .mapInArrow(_possible_links(percent, every), "a long, b long, key long"))
 
 
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
@@ -176,16 +225,25 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     """
     ship_package(documents.sparkSession)
     rows = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _describe, "doc_id long, text string, n_shingles long, node long, signature binary"), "shingle-sets")
+        _describe, "doc_id long, text string, n_shingles long, node long, signature binary, sketch binary"), "shingle-sets")
     nodes = stored(rows.filter("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.first("signature").alias("signature")), "distinct-sets")
+        F.min("doc_id").alias("first_id"), *(F.first(c).alias(c) for c in ("n_shingles", "signature", "sketch"))),
+        "distinct-sets")
     buckets = nodes.select("node", "signature").mapInArrow(_bucket, "node long, key long")
-    shared = buckets.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
-    members = stored(buckets.join(shared, "key"), "bucket-members")
-    links = _linked(stored(_hub_pairs(members), "hub-pairs"), rows, percent)
+    shared = stored(buckets.groupBy("key").agg(
+        F.count("*").alias("size"), F.max("node").alias("a"), F.min("node").alias("b")).filter("size > 1"), "buckets")
+    members = stored(buckets.join(shared.filter("size > 2").select("key", "size"), "key"), "bucket-members")
+    forest = stored(_bucket_links(members, nodes.withColumn("root", F.col("node")), percent, False), "forests")
+    pairs = shared.filter("size = 2").select("a", "b").union(forest.select("a", "b")).distinct()
+    links = _linked(stored(pairs, "possible-links"), rows, percent)
     roots = stored(components(links), "components")
-    closer = stored(_leader_pairs(members, nodes, roots), "leader-pairs")
-    links = roots.toDF("a", "b").unionByName(_linked(closer, rows, percent))
+    # A forest of true links leaves nothing open; else, or across blocks, links may be left.
+    open_keys = (forest.join(links, ["a", "b"], "left_anti").select("key")
+                       .union(members.filter(F.col("size") > BLOCK).select("key")).distinct())
+    grouped = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    left = _bucket_links(members.join(open_keys, "key", "left_semi"), grouped, percent, True)
+    left = stored(left.select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"), "possible-links")
+    links = roots.toDF("a", "b").unionByName(_linked(left, rows, percent))
     groups = (nodes.select("node", "first_id").join(stored(components(links), "components"), "node", "left")
                    .withColumn("root", F.coalesce("root", "node")))
     least = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
