@@ -224,8 +224,9 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     null ``doc_id`` is kept only where its group has no other id. Other columns are ignored.
     """
     ship_package(documents.sparkSession)
-    rows = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _describe, "doc_id long, text string, n_shingles long, node long, signature binary, sketch binary"), "shingle-sets")
+    described = "doc_id long, text string, n_shingles long, node long, signature binary, sketch binary"
+    rows = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+                           .mapInArrow(_describe, described), "shingle-sets")
     nodes = stored(rows.filter("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), *(F.first(c).alias(c) for c in ("n_shingles", "signature", "sketch"))),
         "distinct-sets")
