@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docstream.functions import text as text_fn
 from docstream.operators import langid, languages
 from docstream.operators.lookups import bounded_broadcast
+from docstream.session import cut_lineage
 from docstream.sources.tables import read_table
 
 TOP_GRAMS = 10
@@ -60,7 +61,7 @@ def langid_holdout_accuracy(spark: SparkSession, base: str) -> DataFrame:
     labelled = labelled_pages(_texts(spark, base))
     train = labelled.where(F.col("page_no") % HOLDOUT_MODULUS != 0)
     test = labelled.where((F.col("page_no") % HOLDOUT_MODULUS == 0) & text_fn.has_letter("text"))
-    profiles = langid.train_profiles(train, "text", "lang_label")
+    profiles = cut_lineage(langid.train_profiles(train, "text", "lang_label"))
     ranked = langid.lang_probabilities(test, profiles, max_chars=None)
     predicted = langid.top_prediction(ranked)
     scored = test.join(predicted, "record_id", "left")
@@ -117,7 +118,7 @@ def approx_distinct_grams(spark: SparkSession, base: str) -> DataFrame:
 def profile_drift(spark: SparkSession, base: str) -> DataFrame:
     """Trained against shipped profiles per language: cosine and gram overlap."""
     shipped = load_profiles(spark, base)
-    trained = langid.train_profiles(labelled_pages(_texts(spark, base)), "text", "lang_label")
+    trained = cut_lineage(train_profiles(spark, base))
     common = trained.select("lang").distinct().join(shipped.select("lang").distinct(), "lang")
     pairs = common.select(F.col("lang").alias("lang_a"), F.col("lang").alias("lang_b"))
     cosines = langid.profile_cosines(trained, shipped, pairs, same_language=True)
