@@ -12,6 +12,8 @@ from docstream.session import cut_lineage
 from docstream.sources.tables import read_table
 
 TOP_GRAMS = 10
+# Page texts are scored on so many leading characters.
+SCORED_CHARS = 10_000
 HOLDOUT_MODULUS = 5
 
 
@@ -48,12 +50,13 @@ def train_profiles(spark: SparkSession, base: str) -> DataFrame:
 
 def lang_probabilities(spark: SparkSession, base: str) -> DataFrame:
     """Ranked candidate languages of every page text against the shipped profiles."""
-    return langid.lang_probabilities(_texts(spark, base), load_profiles(spark, base))
+    return langid.lang_probabilities(_texts(spark, base), load_profiles(spark, base), max_chars=SCORED_CHARS)
 
 
 def best_supported_language(spark: SparkSession, base: str) -> DataFrame:
     """The most probable candidate with an installed pack, per page text."""
-    return langid.detect_language(_texts(spark, base), load_profiles(spark, base), _codes(spark, base))
+    return langid.detect_language(_texts(spark, base), load_profiles(spark, base), _codes(spark, base),
+                                  max_chars=SCORED_CHARS)
 
 
 def langid_holdout_accuracy(spark: SparkSession, base: str) -> DataFrame:
@@ -62,7 +65,7 @@ def langid_holdout_accuracy(spark: SparkSession, base: str) -> DataFrame:
     train = labelled.where(F.col("page_no") % HOLDOUT_MODULUS != 0)
     test = labelled.where((F.col("page_no") % HOLDOUT_MODULUS == 0) & text_fn.has_letter("text"))
     profiles = cut_lineage(langid.train_profiles(train, "text", "lang_label"))
-    ranked = langid.lang_probabilities(test, profiles, max_chars=None)
+    ranked = langid.lang_probabilities(test, profiles)
     predicted = langid.top_prediction(ranked)
     scored = test.join(predicted, "record_id", "left")
     return (scored.groupBy("lang_label")
@@ -75,7 +78,8 @@ def language_confusion(spark: SparkSession, base: str) -> DataFrame:
     """Label against the top detected language, counted per pair."""
     texts = _texts(spark, base)
     labelled = texts.where(F.col("lang_label").isNotNull()).select("record_id", "lang_label").dropDuplicates(["record_id"])
-    predicted = langid.top_prediction(langid.lang_probabilities(texts, load_profiles(spark, base)))
+    predicted = langid.top_prediction(
+        langid.lang_probabilities(texts, load_profiles(spark, base), max_chars=SCORED_CHARS))
     return (labelled.join(predicted, "record_id", "left").groupBy("lang_label", "predicted")
                     .agg(F.count(F.lit(1)).alias("pages")))
 

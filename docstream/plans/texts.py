@@ -9,6 +9,7 @@ from docstream.functions.times import utc_date
 from docstream.functions import names
 from docstream.functions import text as text_fn
 from docstream.operators import langid, languages, pages
+from docstream.plans.langid import SCORED_CHARS
 from docstream.session import shared_dir
 from docstream.sources.tables import read_table
 
@@ -106,7 +107,8 @@ def reocr_language_changes(spark: SparkSession, base: str) -> DataFrame:
 def detected_current_pages(spark: SparkSession, base: str) -> DataFrame:
     """Current pages with ``detected``: the best supported language found in their text."""
     current = pages.current_pages(_texts(spark, base))
-    detected = langid.detect_language(current.select("record_id", "text"), _profiles(spark, base), _codes(spark, base))
+    detected = langid.detect_language(current.select("record_id", "text"), _profiles(spark, base), _codes(spark, base),
+                                      max_chars=SCORED_CHARS)
     return current.join(detected.select("record_id", F.col("iso3").alias("detected")), "record_id", "left")
 
 
