@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -20,7 +21,7 @@ def shingles(text):
     return {tuple(own[i:i + 5]) for i in range(max(1, len(own) - 4))} if own else set()
 
 
-def test_near_duplicates_equal_brute_force(documents, corpus):
+def brute_force_groups(corpus):
     sets = [shingles(row[1]) for row in corpus]
     group = list(range(len(corpus)))
     for i, a in enumerate(sets):
@@ -32,9 +33,25 @@ def test_near_duplicates_equal_brute_force(documents, corpus):
     for g, row in zip(group, corpus):
         ids = [x for x in (least.get(g), row[0]) if x is not None]
         least[g] = min(ids) if ids else None
-    want = Counter((row[0], len(s), least[g] if s else row[0], row[0] == (least[g] if s else row[0]))
+    return Counter((row[0], len(s), least[g] if s else row[0], row[0] == (least[g] if s else row[0]))
                    for row, s, g in zip(corpus, sets, group))
-    assert Counter(map(tuple, near_duplicates(documents).collect())) == want
+
+
+def test_near_duplicates_equal_brute_force(documents, corpus):
+    assert Counter(map(tuple, near_duplicates(documents).collect())) == brute_force_groups(corpus)
+
+
+def test_crowded_buckets_equal_brute_force(spark, monkeypatch):
+    """Copies with zero to four changed words, of which three are the most that a link may have."""
+    monkeypatch.setattr("docstream.llm.near_duplicates.BLOCK", 16)
+    dice, rows = random.Random(5), []
+    for doc_id in range(150):
+        own = [f"w{i}" for i in range(200)]
+        for at in dice.sample(range(5, 195), dice.choice([0, 1, 2, 3, 4, 4, 4])):
+            own[at] = f"x{dice.randrange(3)}"
+        rows.append((doc_id, " ".join(own)))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, found)) == brute_force_groups(rows)
 
 
 def test_remove_repeats_equals_brute_force(documents, corpus):
