@@ -4,6 +4,7 @@ The documents of a source, in shuffled order, form a line of words that is cut i
 equal size. Slots of the mix are numbered; the golden-ratio sequence spreads them evenly over
 the cumulative targets of the sources, so every stretch of the mix has the right
 proportions. The n-th slot of a source takes its n-th block, starting over after the last.
+Slots at the end of the mix take the blocks that a source still lacks to reach its target.
 """
 
 from __future__ import annotations
@@ -43,6 +44,11 @@ def target_sizes(sizes: list[int], weights: list[float], share: float, most: flo
     return targets
 
 
+def blocks_to_take(size: int, whole: int, block: int) -> int:
+    """Blocks that give ``whole`` words of a source of ``size`` words; every pass over it ends with a partial one."""
+    return whole // size * -(-size // block) + -(-(whole % size) // block) if size else 0
+
+
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
                 most: float = 2.0) -> DataFrame:
     """How many words of each document a mix of the sources takes.
@@ -71,9 +77,10 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
         end += target / total
         ends.append(end)
     plan = spark.createDataFrame(
-        [(i, r["source"], r["words"], float(t), int(round(t)), ends[i] - t / total, ends[i] if i + 1 < len(ends) else 2.0)
+        [(i, r["source"], r["words"], float(t), int(round(t)), blocks_to_take(r["words"], int(round(t)), block),
+          ends[i] - t / total, ends[i] if i + 1 < len(ends) else 2.0)
          for i, (r, t) in enumerate(zip(sources, targets))],
-        "number int, source string, source_size long, target double, whole long, low double, high double")
+        "number int, source string, source_size long, target double, whole long, needed long, low double, high double")
     offsets = parts.withColumn("before", F.sum("words").over(
         Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)))
     lined = (rows.join(offsets.select(F.col("source").alias("s"), F.col("part").alias("p"), "before"),
@@ -85,15 +92,22 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
                  .withColumn("start", F.col("end") - F.col("size"))
                  .select("doc_id", "number", "size", "source_size", "target", "whole", "start", "end"))
     lined = stored(lined, "source-lines")
-    slots = spark.range(math.ceil(total / block * 1.01) + 64 * len(sources)).select(
+    n_slots = math.ceil(total / block * 1.01) + 64 * len(sources)
+    slots = spark.range(n_slots).select(
         F.col("id").alias("slot"), (F.col("id") * F.lit(GOLDEN) % 1.0).alias("point"))
     slots = stored(slots.join(F.broadcast(plan), (F.col("point") >= F.col("low")) & (F.col("point") < F.col("high")))
                         .select("slot", "number", "source_size", "whole", F.floor(F.col("slot") / RUN).alias("run")), "slots")
     runs = slots.groupBy("number", "run").agg(F.count("*").alias("n")).withColumn("earlier", F.coalesce(F.sum("n").over(
         Window.partitionBy("number").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     rank = F.row_number().over(Window.partitionBy("number", "run").orderBy("slot")) - 1
+    have = F.coalesce("have", F.lit(0))
+    lacking = (plan.join(runs.groupBy("number").agg(F.sum("n").alias("have")), "number", "left").filter(have < F.col("needed"))
+                   .select("number", "source_size", "whole", have.alias("have"),
+                           F.explode(F.sequence(have, F.col("needed") - 1)).alias("rank"))
+                   .withColumn("slot", n_slots + (F.col("rank") - F.col("have")) * len(sources) + F.col("number")).drop("have"))
     per_pass = F.ceil(F.col("source_size") / block)
     ranked = (slots.join(runs, ["number", "run"]).withColumn("rank", F.col("earlier") + rank)
+                   .select("number", "source_size", "whole", "rank", "slot").unionByName(lacking)
                    .withColumn("block", F.col("rank") % per_pass)
                    .withColumn("from", F.col("block") * block)
                    .withColumn("to", F.least(F.col("from") + block, "source_size",

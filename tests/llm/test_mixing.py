@@ -37,5 +37,20 @@ def test_mix_reaches_targets(documents, corpus):
     assert sorted(map(str, mix_sources(documents).collect())) == sorted(map(str, got))
 
 
+def test_small_sources_reach_targets_in_large_blocks(spark, monkeypatch):
+    """Blocks of some 1,500 words, larger than the small sources."""
+    monkeypatch.setattr("docstream.llm.mixing.BLOCKS", 100)
+    rows = [(i, "w " * 1000, "a") for i in range(100)]
+    rows += [(1000 * n + i, "w " * 30, source) for n, source in enumerate("bcdefgh", 1) for i in range(4 * n)]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    taken, targets = defaultdict(int), {}
+    for row in got:
+        source = "a" if row["doc_id"] < 1000 else row["doc_id"] // 1000
+        taken[source] += row["taken"]
+        targets[source] = round(row["target"])
+        assert (row["first_slot"] is not None) == (row["taken"] > 0)
+    assert len(targets) == 8 and taken == targets
+
+
 def test_empty_table(nothing):
     assert mix_sources(nothing).collect() == []
