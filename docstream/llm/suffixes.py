@@ -1,8 +1,10 @@
 """Passages shared between documents, from a sparse suffix array.
 
 Suffixes are kept only where they start at a content-selected word: the anchor of some
-50-word window, so that equal passages keep the same suffixes. They are sorted by their
-words, neighbours in that order are compared, and matches are extended to both sides.
+50-word windows, so that equal windows keep the same suffixes. Suffixes with the same anchor
+are grouped together with the words around it that those windows cover. Where all rows agree
+on these words, all of them are shared. Elsewhere every 50-word window around the anchor is
+grouped by itself, so a window is found however many rows hold it and wherever they are.
 """
 
 from __future__ import annotations
@@ -14,70 +16,42 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docstream.llm.passages import PREFIX, WINDOW, anchors, keyed, shared_prefixes
+from docstream.llm.passages import WINDOW, anchors, keyed
 from docstream.llm.storage import stored
-from docstream.llm.words import Words, slices
+from docstream.llm.words import Words, sequence_hashes, slices
 from docstream.session import ship_package
 
-SIDE = WINDOW - PREFIX
-# Sorted suffixes are compared with this many before and after them.
-NEIGHBOURS = 8
-
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shared anchors of each row with 16-bit codes of the 25 words after the anchor and before it."""
+    """Anchors of each row with the range that their windows cover and a hash of its words."""
     for batch in slices(batches):
         words = Words(batch.column("text"))
         hashes = words.hashes()
-        _, prefix, at = anchors(words, hashes)
-        at, own = np.unique(at, return_index=True)
-        prefix = prefix[own].view(np.int64)
-        row = np.searchsorted(words.first, at, side="right") - 1
-        edges, keep = np.searchsorted(row, np.arange(batch.num_rows + 1)), np.zeros(len(at), bool)
-        for i, shared in enumerate(batch.column("prefixes")):
-            part = slice(edges[i], edges[i + 1])
-            keep[part] = np.isin(prefix[part], shared.values.to_numpy())
-        at, row, prefix = at[keep], row[keep], prefix[keep]
-        codes = np.append((hashes >> np.uint64(48)).astype(">u2") | 1, np.zeros(1, ">u2"))
-        sides = []
-        for steps, inside in ((PREFIX + np.arange(SIDE), lambda x: x < words.first[row + 1][:, None]),
-                              (-1 - np.arange(SIDE), lambda x: x >= words.first[row][:, None])):
-            places = at[:, None] + steps
-            side = codes[np.where(inside(places), places, len(hashes))].astype(">u2")
-            sides.append(pa.array([x.tobytes() for x in side], pa.binary()))
-        yield pa.record_batch([batch.column("row_key").take(pa.array(row)), pa.array(prefix),
-                               pa.array((at - words.first[row]).astype(np.int32)), *sides],
-                              names=["row_key", "prefix", "position", "after", "before"])
-
-
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Length of the common prefix of each pair of code rows; 0 marks the end of a text."""
-    return np.logical_and.accumulate((a == b) & (a != 0), axis=1).sum(axis=1)
+        starts, prefix, at = anchors(words, hashes)
+        # The windows of an anchor follow each other.
+        first = np.flatnonzero(np.diff(at, prepend=-1))
+        start, end = starts[first], starts[np.append(first, len(at))[1:] - 1] + WINDOW
+        row = np.searchsorted(words.first, start, side="right") - 1
+        yield pa.record_batch([
+            batch.column("row_key").take(pa.array(row)), pa.array(prefix[first].view(np.int64)),
+            pa.array(sequence_hashes(hashes, start, end).view(np.int64)),
+            pa.array((start - words.first[row]).astype(np.int32)), pa.array((end - words.first[row]).astype(np.int32))],
+            names=["row_key", "prefix", "around", "start", "end"])
 
 
-def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Longest range of each sorted suffix that a near neighbour of another row shares."""
-    last = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        table = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
-        batch = table.to_batches()[0]
-        key, prefix, position = (batch.column(c).to_numpy() for c in ("row_key", "prefix", "position"))
-        after, before = (np.frombuffer(b"".join(batch.column(c).to_pylist()), ">u2").reshape(len(key), SIDE)
-                         for c in ("after", "before"))
-        ranges = []
-        for step in range(1, min(NEIGHBOURS, len(key) - 1) + 1):
-            near = np.flatnonzero((prefix[step:] == prefix[:-step]) & (key[step:] != key[:-step]))
-            right, left = _common(after[near], after[near + step]), _common(before[near], before[near + step])
-            long = left + right >= SIDE
-            for at in (near[long], near[long] + step):
-                ranges.append(np.stack([at, position[at] - left[long], position[at] + PREFIX + right[long]]))
-        if ranges:
-            at, start, end = np.unique(np.concatenate(ranges, axis=1), axis=1)
-            yield pa.record_batch([pa.array(key[at]), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))],
-                                  names=["row_key", "start", "end"])
-        last = batch.slice(max(0, batch.num_rows - NEIGHBOURS))
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of each row around the anchors listed in ``prefixes``."""
+    for batch in slices(batches):
+        words = Words(batch.column("text"))
+        hashes = words.hashes()
+        starts, prefix, _ = anchors(words, hashes)
+        windows, _ = words.windows(hashes, WINDOW)
+        listed = np.isin(prefix.view(np.int64), batch.column("prefixes").flatten().to_numpy())
+        start = starts[listed]
+        row = np.searchsorted(words.first, start, side="right") - 1
+        yield pa.record_batch([batch.column("row_key").take(pa.array(row)), pa.array(windows[listed].view(np.int64)),
+                               pa.array((start - words.first[row]).astype(np.int32))],
+                              names=["row_key", "window", "start"])
 
 
 def shared_passages(documents: DataFrame) -> DataFrame:
@@ -90,11 +64,21 @@ def shared_passages(documents: DataFrame) -> DataFrame:
     """
     ship_package(documents.sparkSession)
     rows = keyed(documents)
-    suffixes = (rows.join(shared_prefixes(rows), "row_key").select("row_key", "text", "prefixes").dropDuplicates(["row_key"])
-                    .mapInArrow(_suffixes, "row_key long, prefix long, position int, after binary, before binary"))
-    order = ["prefix", "after", "before", "row_key"]
-    ranges = stored(suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-                            .mapInArrow(_match, "row_key long, start int, end int"), "matches")
+    suffixes = stored(rows.select("row_key", "text").mapInArrow(
+        _suffixes, "row_key long, prefix long, around long, start int, end int"), "suffixes")
+    several = F.min("row_key") < F.max("row_key")
+    # Both sides of these joins are stored, so that adaptive execution can deal out the rows of a very common passage.
+    shared = stored(suffixes.groupBy("prefix").agg(
+        several.alias("several"), (F.min("around") == F.max("around")).alias("alike")).filter("several").drop("several"),
+        "shared-anchors")
+    found = stored(suffixes.join(shared, "prefix"), "shared-suffixes")
+    unlike = found.filter("not alike").groupBy("row_key").agg(F.collect_set("prefix").alias("prefixes"))
+    windows = stored(rows.join(unlike, "row_key").select("row_key", "text", "prefixes")
+                         .mapInArrow(_windows, "row_key long, window long, start int"), "windows")
+    common = stored(windows.groupBy("window").agg(several.alias("several")).filter("several").select("window"),
+                    "shared-windows")
+    ranges = (found.filter("alike").select("row_key", "start", "end")
+                   .union(windows.join(common, "window").select("row_key", "start", F.col("start") + WINDOW)))
     merged = F.aggregate(
         F.array_sort(F.collect_set(F.struct("start", "end"))),
         F.expr("cast(array() as array<struct<start:int,end:int>>)"),

@@ -64,6 +64,11 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix(_sequence_sums(_CODES[data], starts, ends, _BYTE_BASE))
 
 
+def sequence_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each range of words, given by their ``hashes``; equal words have equal hashes."""
+    return mix(_sequence_sums(hashes, starts, ends, _WORD_BASE))
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column and the offsets of its rows; null counts as empty."""
     if column.null_count:

@@ -71,7 +71,7 @@ def test_remove_repeats_equals_brute_force(documents, corpus):
     assert Counter(map(tuple, remove_repeats(documents).collect())) == want
 
 
-def test_shared_passages_equal_brute_force(documents, corpus):
+def check_shared_passages(documents, corpus):
     holders = defaultdict(set)
     for row in corpus:
         own = WORD.findall(row[1] or "")
@@ -89,6 +89,28 @@ def test_shared_passages_equal_brute_force(documents, corpus):
         assert len(spans) == row["n_passages"] and sum(b - a for a, b in spans) == row["n_shared"]
 
 
+def test_shared_passages_equal_brute_force(documents, corpus):
+    check_shared_passages(documents, corpus)
+
+
+def test_passages_are_shared_across_partitions(spark):
+    """Pairs of texts share one short passage each; the rows are dealt to many tasks."""
+    dice, rows = random.Random(8), []
+    for pair in range(60):
+        passage = [f"p{pair}x{i}" for i in range(50 + pair % 10)]
+        for side in range(2):
+            own = [[f"d{dice.random()}" for _ in range(30)] for _ in range(2)]
+            rows.append((2 * pair + side, " ".join(own[0] + passage + own[1])))
+    kept = {name: spark.conf.get(name) for name in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        for name, value in zip(kept, ("40", "false")):
+            spark.conf.set(name, value)
+        check_shared_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(16), rows)
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+
+
 def test_empty_tables(nothing):
     for operator in (near_duplicates, remove_repeats, shared_passages):
         assert operator(nothing).collect() == []
