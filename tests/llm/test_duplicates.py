@@ -111,6 +111,22 @@ def test_passages_are_shared_across_partitions(spark):
             spark.conf.set(name, value)
 
 
+def test_passages_are_found_among_many_holders(spark):
+    """Two texts share more than the boilerplate that many hold; one text repeats what another holds once."""
+    dice, rows = random.Random(9), []
+
+    def fresh(n):
+        return [f"d{dice.random()}" for _ in range(n)]
+
+    for _ in range(6):
+        boilerplate, before, passage, filler = fresh(40), fresh(25), fresh(60), fresh(30)
+        texts = [fresh(30) + boilerplate + fresh(30) for _ in range(40)]
+        texts += [fresh(5) + before + boilerplate + fresh(30) for _ in range(2)]
+        texts += [(passage + filler) * 30, fresh(30) + passage + fresh(30)]
+        rows += [(len(rows) + i, " ".join(text)) for i, text in enumerate(texts)]
+    check_shared_passages(spark.createDataFrame(rows, "doc_id long, text string"), rows)
+
+
 def test_empty_tables(nothing):
     for operator in (near_duplicates, remove_repeats, shared_passages):
         assert operator(nothing).collect() == []
