@@ -25,8 +25,8 @@ CLASSES = END + 1
 # Counts of this many frequent words travel to every task; those of all others are joined.
 LOOKED_UP = 400_000
 SEGMENT, SMOOTHING = 64, 0.1
-# Texts from which the states are first told apart, before the passes over all texts.
-FIRST_TEXTS, FIRST_PASSES, PASSES = 2000, 25, 2
+# Passes over all training texts, and segments that one stored row holds.
+PASSES, PACKED = 27, 32
 
 
 @dataclass
@@ -82,31 +82,31 @@ def _segments(batch: pa.RecordBatch, vocabulary: Vocabulary):
 def expected_counts(model: Model, segments: np.ndarray, first: np.ndarray) -> Model:
     """Forward-backward over all segments: expected starts, moves and emissions."""
     steps, batch = segments.shape
-    used = segments >= 0
-    likely = model.emits[segments]
-    likely[~used] = 1.0
-    forward = np.empty((steps, batch, STATES))
+    used = (segments >= 0).astype(np.float32)[..., None]
+    # Class -1, after the end of a text, is equally likely in every state.
+    likely = np.vstack([model.emits, np.ones(STATES)]).astype(np.float32)[segments]
+    moves, total = model.moves.astype(np.float32), np.ones((STATES, 1), np.float32)
+    chance, scale = np.empty((steps, batch, STATES), np.float32), np.empty((steps, batch, 1), np.float32)
     flat = model.start @ np.linalg.matrix_power(model.moves, 50)
-    now = np.where(first[:, None], model.start, flat) * likely[0]
-    forward[0] = now / now.sum(1, keepdims=True)
-    scale = np.empty((steps, batch, 1))
+    now = np.where(first[:, None], model.start, flat).astype(np.float32) * likely[0]
+    chance[0] = now / (now @ total)
     for t in range(1, steps):
-        now = (forward[t - 1] @ model.moves) * likely[t]
-        scale[t] = now.sum(1, keepdims=True)
-        forward[t] = now / scale[t]
+        now = (chance[t - 1] @ moves) * likely[t]
+        scale[t] = now @ total
+        np.divide(now, scale[t], out=chance[t])
     counts = Model(np.zeros(STATES), np.zeros((STATES, STATES)), np.empty((CLASSES, STATES)))
-    back = np.ones((batch, STATES))
-    chance = np.empty_like(forward)
-    for t in range(steps - 1, -1, -1):
-        chance[t] = forward[t] * back
-        if t:
-            ahead = likely[t] * back / scale[t]
-            counts.moves += forward[t - 1][used[t]].T @ ahead[used[t]]
-            back = np.where(used[t][:, None], ahead @ model.moves.T, 1.0)
+    back = np.ones((batch, STATES), np.float32)
+    for t in range(steps - 1, 0, -1):
+        ahead = likely[t] * back / scale[t]
+        counts.moves += chance[t - 1].T @ (ahead * used[t])
+        chance[t] *= back
+        back = ahead @ moves.T
+    chance[0] *= back
     counts.moves *= model.moves
-    counts.start = chance[0][first].sum(0)
+    counts.start = chance[0][first].sum(0, dtype=np.float64)
+    places = segments.ravel() + 1
     for state in range(STATES):
-        counts.emits[:, state] = np.bincount(segments[used], chance[..., state][used], CLASSES)
+        counts.emits[:, state] = np.bincount(places, chance[..., state].ravel(), CLASSES + 1)[1:]
     return counts
 
 
@@ -164,14 +164,25 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield table()
 
 
-def _expect(vocabulary, model):
+def _pack(vocabulary):
+    """Segments as 16-bit numbers, each after a flag for the start of a text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
         for batch in slices(batches):
             *_, segments, _, number = _segments(batch, vocabulary.value)
-            for low in range(0, segments.shape[1], 4096):
-                part = slice(low, low + 4096)
-                counts = expected_counts(model.value, segments[:, part], number[part] == 0)
+            lines = np.column_stack([number == 0, segments.T]).astype("<i2")
+            yield pa.record_batch([pa.array([lines[i:i + PACKED].tobytes() for i in range(0, len(lines), PACKED)],
+                                            pa.binary())], names=["segments"])
+    return run
+
+
+def _expect(model):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for low in range(0, batch.num_rows, 64):
+                packed = b"".join(batch.column("segments").slice(low, 64).to_pylist())
+                lines = np.frombuffer(packed, "<i2").reshape(-1, SEGMENT + 1)
+                counts = expected_counts(model.value, lines[:, 1:].T.astype(np.intp), lines[:, 0] == 1)
                 own = np.concatenate([counts.start, counts.moves.ravel(), counts.emits.ravel()])
                 total = own if total is None else total + own
         if total is not None:
@@ -221,19 +232,6 @@ def _vocabulary(counts: DataFrame, ends: int) -> Vocabulary:
     return Vocabulary(words[order], numbers[order], classes[order], tokens, distinct, total, kinds, ends)
 
 
-def _first_model(texts: list[str | None], vocabulary: Vocabulary) -> Model:
-    """Tell the states apart on a few texts, from random emissions."""
-    draw = np.random.default_rng(11)
-    model = improved(Model(np.ones(STATES), np.ones((STATES, STATES)) + 50 * np.eye(STATES),
-                           draw.random((CLASSES, STATES)) + 0.5))
-    if texts:
-        batch = pa.record_batch([pa.array(texts, pa.string())], names=["text"])
-        *_, segments, _, number = _segments(batch, vocabulary)
-        for _ in range(FIRST_PASSES):
-            model = improved(expected_counts(model, segments[:, :8192], number[:8192] == 0))
-    return model
-
-
 def score_texts(documents: DataFrame) -> DataFrame:
     """Probability of every whole text under a model learned from nine tenths of the documents.
 
@@ -253,11 +251,13 @@ def score_texts(documents: DataFrame) -> DataFrame:
     counts = stored(learned.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")),
                     "word-counts")
     vocabulary = _vocabulary(counts, learned.count())
-    first = learned.select(F.substring("text", 1, 6000).alias("text")).orderBy(F.xxhash64("text")).limit(FIRST_TEXTS)
-    model = _first_model([r[0] for r in first.collect()], vocabulary)
     shared = spark.sparkContext.broadcast(vocabulary)
+    packed = stored(learned.mapInArrow(_pack(shared), "segments binary"), "segments")
+    # Random emissions tell the states apart at first.
+    model = improved(Model(np.ones(STATES), np.ones((STATES, STATES)) + 50 * np.eye(STATES),
+                           np.random.default_rng(11).random((CLASSES, STATES)) + 0.5))
     for _ in range(PASSES):
-        sums = learned.mapInArrow(_expect(shared, spark.sparkContext.broadcast(model)), "at int, n double") \
+        sums = packed.mapInArrow(_expect(spark.sparkContext.broadcast(model)), "at int, n double") \
                       .groupBy("at").agg(F.sum("n").alias("n")).toArrow().to_pandas()
         flat = np.zeros(STATES + STATES * STATES + CLASSES * STATES)
         flat[sums["at"].to_numpy(np.int64)] = sums["n"]

@@ -63,3 +63,12 @@ def test_baseline_equals_direct_counts(documents, corpus, nothing):
                    round(r["base_score"], 6)) for r in got) == want
     assert all(r["score"] < 0 and math.isfinite(r["score"]) for r in got)
     assert score_texts(nothing).collect() == []
+
+
+def test_every_pass_reads_whole_texts(spark, monkeypatch):
+    read = []
+    monkeypatch.setattr("docstream.llm.markov_model.improved", lambda counts: read.append(counts.emits.sum()) or improved(counts))
+    rows = [(i, "a " * 4000 + "b c d " * 1500) for i in range(1, 4)]
+    got = score_texts(spark.createDataFrame(rows, "doc_id long, text string")).first()
+    # The first model comes from random numbers, not from texts.
+    assert len(read) > 2 and read[1:] == pytest.approx([got["train_tokens"]] * (len(read) - 1), rel=1e-4)
