@@ -19,14 +19,16 @@ UNKNOWN = "und"
 
 
 def fit(labelled: DataFrame, per_language: int = 1500) -> tuple[Network, list[str]] | None:
-    """Train on at most ``per_language`` texts of each ``lang``, picked by a hash of the text."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    """Train on at most ``per_language`` different texts of each ``lang``, picked by a hash of the text."""
     length = F.octet_length("text")
     start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(length - TRAIN_WINDOW, F.lit(1)))
-    sample = (labelled.filter("lang is not null and text rlike '\\\\p{L}'")
-                      .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language)
-                      .select("lang", F.substring(F.encode("text", "UTF-8"), start.cast("int") + 1,
-                                                  F.lit(TRAIN_WINDOW)).alias("window")).toArrow().to_pandas())
+    window = F.substring(F.col("text").cast("binary"), start.cast("int") + 1, F.lit(TRAIN_WINDOW))
+    # Copies of a text have the same hash and window; they count once, so that they can't fill the sample.
+    texts = (labelled.filter("lang is not null and text rlike '\\\\p{L}'")
+                     .select("lang", F.xxhash64("text").alias("hash"), window.alias("window")).distinct())
+    order = Window.partitionBy("lang").orderBy("hash", "window")
+    sample = (texts.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language)
+                   .select("lang", "window").toArrow().to_pandas())
     if sample.empty:
         return None
     names = sorted(set(sample["lang"]))

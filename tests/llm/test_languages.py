@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from docstream.llm.gated_network import gradients, new_network
-from docstream.llm.languages import held_out_languages
+from docstream.llm.languages import fit, held_out_languages
 
 # Made-up syllables that stand for three languages.
 SYLLABLES = {"xa": ["the", "ing", "wh", "ed", "an"], "xb": ["sch", "ung", "ei", "er", "zu"], "xc": ["eau", "qué", "é", "ion", "le"]}
@@ -46,6 +46,15 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert {r["lang_pred"] for r in got if r["doc_id"] in (900, 901, 902)} == {"und"}
 
 
+def test_copies_do_not_fill_the_training_sample(spark, monkeypatch):
+    """Each of 20 texts has 50 copies; a sample of 15 holds 15 different ones."""
+    seen = []
+    monkeypatch.setattr("docstream.llm.languages.train", lambda windows, labels, n: seen.append(windows))
+    rows = [(f"{chr(97 + i)} made up", "xa") for i in range(20) for _ in range(50)]
+    fit(spark.createDataFrame(rows, "text string, lang string"), per_language=15)
+    assert len(seen[0]) == 15 and len({w.tobytes() for w in seen[0]}) == 15
+
+
 def test_nothing_to_learn_from(nothing, spark):
     assert held_out_languages(nothing).collect() == []
     got = held_out_languages(spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")).first()
