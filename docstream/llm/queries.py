@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docstream.llm.byte_pairs import encode_texts
 from docstream.llm.fingerprints import fingerprint_documents
@@ -14,6 +15,8 @@ from docstream.llm.neighbours import nearest_neighbours
 from docstream.llm.personal_data import find_personal_data
 from docstream.llm.repeats import remove_repeats
 from docstream.llm.suffixes import shared_passages
+from docstream.llm.token_files import read_token_files, write_token_files
+from docstream.session import shared_dir
 from docstream.sources.tables import read_table
 
 
@@ -65,3 +68,10 @@ def text_scores(spark: SparkSession, base: str) -> DataFrame:
 def personal_data(spark: SparkSession, base: str) -> DataFrame:
     """Personal data found in every document."""
     return find_personal_data(read_table(spark, base, "documents"))
+
+
+def token_file_positions(spark: SparkSession, base: str) -> DataFrame:
+    """Place, length and checksum of every document in token files written for the corpus."""
+    folder = shared_dir(spark, "token-files")
+    write_token_files(read_table(spark, base, "documents"), folder)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
