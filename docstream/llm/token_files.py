@@ -9,7 +9,7 @@ A file is a series of blocks, each followed by a line feed. A block holds, in li
 - the numbers of documents and of data bytes, 64 bits each,
 - the id of each document (64 bits), then one byte for each: 1 if the document has an id,
 - the token count of each document (32 bits),
-- one control byte for every four tokens of the block, then the data bytes.
+- one control byte for every four tokens of a document, the last filled up, then all data bytes.
 
 The folder also holds the table ``ranks``, which leads from ranks back to token ids.
 """
@@ -27,28 +27,36 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from docstream.llm.words import Words, slices
+from docstream.llm.words import Words, byte_rows, slices
 from docstream.session import shared_dir, ship_package
 
 END = 1
 # Encodings kept per Python worker, of up to LONGEST ids each: a bound on memory only.
-REMEMBERED, LONGEST = 1 << 21, 8
+REMEMBERED, LONGEST = 1 << 22, 8
+CODED = ["doc_id", "tie", "n_tokens", "control", "data"]
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.int64) + 1
 
 
-def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Control bytes and data bytes of numbers below 2**32."""
+def _slots(counts: np.ndarray) -> np.ndarray:
+    """Places of all numbers if each row takes up whole control bytes, of four places each."""
+    ends = np.cumsum(-(-counts // 4) * 4)
+    return np.arange(counts.sum()) + np.repeat(ends - np.cumsum(counts) - (-counts % 4), counts)
+
+
+def pack(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Control bytes and data bytes of rows of numbers below 2**32, and where each row's data bytes end."""
     extra = (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
-    control = np.zeros(-(-len(values) // 4) * 4, np.uint8)
-    control[: len(values)] = extra
+    control = np.zeros((-(-counts // 4)).sum() * 4, np.uint8)
+    control[_slots(counts)] = extra
     control = control[0::4] | control[1::4] << 2 | control[2::4] << 4 | control[3::4] << 6
     used = np.arange(4) <= extra[:, None]
-    return control, np.ascontiguousarray(values, "<u4").view(np.uint8).reshape(-1, 4)[used]
+    ends = np.concatenate([[0], np.cumsum(extra, dtype=np.int64)])[np.cumsum(counts)] + np.cumsum(counts)
+    return control, np.ascontiguousarray(values, "<u4").view(np.uint8).reshape(-1, 4)[used], ends
 
 
-def unpack(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
-    """The ``count`` numbers that :func:`pack` turned into these bytes."""
-    lengths = _LENGTHS[control].reshape(-1)[:count]
+def unpack(control: np.ndarray, data: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers of all rows, one after the other, from what :func:`pack` made of them."""
+    lengths = _LENGTHS[control].reshape(-1)[_slots(counts)]
     starts = np.cumsum(lengths) - lengths
     values = data[starts].astype(np.uint32)
     for byte in (1, 2, 3):
@@ -113,12 +121,6 @@ def _worker_encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
-def _binary(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Rows of bytes that end at ``ends``."""
-    offsets = np.concatenate([[0], ends]).astype(np.int64)
-    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(values)]).cast(pa.binary())
-
-
 def _encode(definition: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _worker_encoder(definition)
@@ -126,7 +128,7 @@ def _encode(definition: str):
             ids, counts = encoder.encode(batch.column("text"))
             ids = np.insert(ids, np.cumsum(counts), END)
             ends = np.cumsum(counts + 1) * ids.itemsize
-            yield pa.record_batch([batch.column("doc_id"), batch.column("tie"), _binary(ids, ends)], names=["doc_id", "tie", "ids"])
+            yield pa.record_batch([batch.column("doc_id"), batch.column("tie"), byte_rows(ids, ends)], names=["doc_id", "tie", "ids"])
     return run
 
 
@@ -153,32 +155,24 @@ def _recode(kind: np.dtype, ranks: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "ids"):
             values, counts = _flat(batch.column("ids"), kind)
-            ends, rows = np.cumsum(counts), []
-            for end, count in zip(ends.tolist(), counts.tolist()):
-                rows.append(b"".join(part.tobytes() for part in pack(ranks[values[end - count: end]])))
+            control, data, ends = pack(ranks[values], counts)
             yield pa.record_batch([batch.column("doc_id"), batch.column("tie"), pa.array(counts.astype(np.int32)),
-                                   pa.array(rows, pa.binary())], names=["doc_id", "tie", "n_tokens", "coded"])
+                                   byte_rows(control, np.cumsum(-(-counts // 4))), byte_rows(data, ends)], names=CODED)
     return run
 
 
-def _block(documents: list[tuple[int | None, int, bytes]]) -> bytes:
-    doc_ids, counts, coded = zip(*documents)
-    values = []
-    for count, data in zip(counts, coded):
-        data, split = np.frombuffer(data, np.uint8), -(-count // 4)
-        values.append(unpack(data[:split], data[split:], count))
-    control, data = pack(np.concatenate(values))
+def _block(documents: list[tuple[int | None, int, bytes, bytes]]) -> bytes:
+    doc_ids, counts, control, data = zip(*documents)
     return b"".join([
-        np.array([len(documents), len(data)], "<i8").tobytes(), np.array([x or 0 for x in doc_ids], "<i8").tobytes(),
-        np.array([x is not None for x in doc_ids], np.uint8).tobytes(), np.array(counts, "<u4").tobytes(),
-        control.tobytes(), data.tobytes()])
+        np.array([len(documents), sum(map(len, data))], "<i8").tobytes(), np.array([x or 0 for x in doc_ids], "<i8").tobytes(),
+        np.array([x is not None for x in doc_ids], np.uint8).tobytes(), np.array(counts, "<u4").tobytes(), *control, *data])
 
 
 def _blocks(limit: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "n_tokens", "coded"))):
+            for row in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "n_tokens", "control", "data"))):
                 if held and size + row[1] > limit:
                     yield pa.record_batch([pa.array([_block(held)], pa.binary())], names=["block"])
                     held, size = [], 0
@@ -217,7 +211,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str | N
     ranks = np.zeros(size, np.uint32)
     ranks[by_rank] = np.arange(len(by_rank))
     spark.createDataFrame([(by_rank.tolist(),)], "tokens array<int>").coalesce(1).write.parquet(posixpath.join(folder, "ranks"))
-    (rows.mapInArrow(_recode(kind, ranks), "doc_id long, tie long, n_tokens int, coded binary")
+    (rows.mapInArrow(_recode(kind, ranks), "doc_id long, tie long, n_tokens int, control binary, data binary")
          .repartitionByRange(F.asc_nulls_last("doc_id"), "tie").sortWithinPartitions(F.asc_nulls_last("doc_id"), "tie")
          .mapInArrow(_blocks(block_ids), "block binary").select(F.col("block").cast("string"))
          .write.option("maxRecordsPerFile", blocks_per_file).text(posixpath.join(folder, "ids")))
@@ -235,8 +229,8 @@ def read_blocks(content: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
 
     while at < len(content):
         n, size = take("<i8", 2).tolist()
-        doc_ids, known, counts = take("<i8", n), take("u1", n), take("<u4", n)
-        yield doc_ids, known, counts, take("u1", -(-int(counts.sum()) // 4)), take("u1", size)
+        doc_ids, known, counts = take("<i8", n), take("u1", n), take("<u4", n).astype(np.int64)
+        yield doc_ids, known, counts, take("u1", int((-(-counts // 4)).sum())), take("u1", size)
         at += 1
 
 
@@ -252,11 +246,9 @@ def _decode(tokens: np.ndarray):
         for batch in batches:
             for start, content in zip(batch.column("start").to_pylist(), batch.column("content")):
                 for doc_ids, known, counts, control, data in read_blocks(content.as_buffer()):
-                    counts = counts.astype(np.int64)
-                    ends = np.cumsum(counts)
-                    ids = tokens[unpack(control, data, int(ends[-1]))]
+                    ends, ids = np.cumsum(counts), tokens[unpack(control, data, counts)]
                     yield pa.record_batch([pa.array(doc_ids, mask=known == 0), pa.array(start + ends - counts), pa.array(counts),
-                                           _binary(ids, ends * 4)], names=["doc_id", "start", "n_tokens", "ids"])
+                                           byte_rows(ids, ends * 4)], names=["doc_id", "start", "n_tokens", "ids"])
                     start += int(ends[-1])
     return run
 

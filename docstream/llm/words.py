@@ -81,6 +81,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def byte_rows(values: np.ndarray, ends: np.ndarray, kind: pa.DataType = pa.binary()) -> pa.Array:
+    """A binary or string column whose rows are the bytes of ``values`` up to each of ``ends``."""
+    offsets = np.concatenate([[0], ends]).astype(np.int64)
+    large = pa.large_string() if pa.types.is_string(kind) else pa.large_binary()
+    return pa.Array.from_buffers(large, len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(values)]).cast(kind)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each hold about ``size`` bytes, one text at least."""
@@ -140,3 +147,15 @@ class Words:
         starts = self.first[:-1][row] + np.arange(len(row)) - offsets[:-1][row]
         ends = np.minimum(starts + size, self.first[1:][row])
         return mix(_sequence_sums(hashes, starts, ends, _WORD_BASE)), offsets
+
+    def joined(self, kept: np.ndarray) -> pa.Array:
+        """The text of each row's words for which ``kept`` is true, joined by one space."""
+        starts, ends = self.starts[kept], self.ends[kept]
+        stops = np.cumsum(ends - starts + 1)
+        source = np.arange(stops[-1] if len(stops) else 0) + np.repeat(ends + 1 - stops, ends - starts + 1)
+        text = np.append(self.data, np.uint8(32))[source]
+        text[stops - 1] = 32
+        words = np.concatenate([[0], np.cumsum(kept)])[self.first]
+        last = words[1:][np.diff(words) > 0] - 1
+        rows = np.concatenate([[0], stops])[words[1:]] - np.cumsum(np.diff(words) > 0)
+        return byte_rows(np.delete(text, stops[last] - 1), rows, pa.string())

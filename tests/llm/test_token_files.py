@@ -48,10 +48,13 @@ def test_odd_words(spark, library, tmp_path):
 
 
 def test_numbers_of_every_length():
-    values = np.array([0, 255, 256, 65535, 65536, (1 << 24) - 1, 1 << 24, (1 << 32) - 1, 7], np.uint32)
-    for count in range(len(values) + 1):
-        control, data = pack(values[:count])
-        assert len(control) == -(-count // 4) and unpack(control, data, count).tolist() == values[:count].tolist()
+    values = np.array([0, 255, 256, 65535, 65536, (1 << 24) - 1, 1 << 24, (1 << 32) - 1, 7] * 3, np.uint32)
+    counts = np.array([1, 0, 4, 5, 8, 2, 7, 0])
+    control, data, ends = pack(values, counts)
+    assert len(control) == 9 and ends[-1] == len(data) and unpack(control, data, counts).tolist() == values.tolist()
+    alone = [pack(row, np.array([len(row)])) for row in np.split(values, np.cumsum(counts)[:-1])]
+    assert b"".join(a[0].tobytes() for a in alone) == control.tobytes()
+    assert np.cumsum([len(a[1]) for a in alone]).tolist() == ends.tolist()
 
 
 def test_words_beyond_the_memory(documents, corpus, library, monkeypatch):
