@@ -13,6 +13,7 @@ from docstream.llm.mixing import mix_sources
 from docstream.llm.near_duplicates import near_duplicates
 from docstream.llm.neighbours import nearest_neighbours
 from docstream.llm.personal_data import find_personal_data
+from docstream.llm.ranked_search import build_index, search
 from docstream.llm.repeats import remove_repeats
 from docstream.llm.suffixes import shared_passages
 from docstream.llm.token_files import read_token_files, write_token_files
@@ -75,3 +76,9 @@ def token_file_positions(spark: SparkSession, base: str) -> DataFrame:
     folder = shared_dir(spark, "token-files")
     write_token_files(read_table(spark, base, "documents"), folder)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_search(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    documents = read_table(spark, base, "documents")
+    return search(build_index(documents), documents, read_table(spark, base, "benchmark"))

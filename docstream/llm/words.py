@@ -102,12 +102,15 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
 
 
 class Words:
-    """Words of a text column: byte ranges, and ``first[i]:first[i + 1]`` as the words of row i."""
+    """Words of a text column: byte ranges, and ``first[i]:first[i + 1]`` as the words of row i.
 
-    def __init__(self, column: pa.Array):
+    ``between`` tells for every byte value whether it separates words.
+    """
+
+    def __init__(self, column: pa.Array, between: np.ndarray = _SPACE):
         self.data, self.offsets = text_bytes(column)
         inside = np.zeros(len(self.data) + 1, bool)
-        np.logical_not(_SPACE[self.data], out=inside[:-1])
+        np.logical_not(between[self.data], out=inside[:-1])
         edge = np.zeros(len(self.data) + 1, bool)
         edge[self.offsets] = True
         before = np.zeros_like(inside)
