@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docstream.llm.components import components
-from docstream.llm.storage import stored
+from docstream.llm.storage import likely_in, stored
 from docstream.llm.words import Words, mix, slices
 from docstream.session import ship_package
 
@@ -88,10 +88,10 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for i, row in zip(full, signatures(shingles, np.append(offsets[full], offsets[-1]))):
                 signature[i] = row.tobytes()
         yield pa.record_batch([
-            batch.column("doc_id"), batch.column("text"), pa.array(sizes),
+            batch.column("doc_id"), batch.column("text_key"), pa.array(sizes),
             pa.array(nodes.view(np.int64), mask=sizes == 0), pa.array(signature, pa.binary()),
             pa.array(sketch, pa.binary())],
-            names=["doc_id", "text", "n_shingles", "node", "signature", "sketch"])
+            names=["doc_id", "text_key", "n_shingles", "node", "signature", "sketch"])
 
 
 def _bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,13 +182,17 @@ def _compare(percent: int):
     return run
 
 
-def _linked(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose full shingle sets are similar enough."""
-    needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
-    texts = stored(rows.select("node", "text").join(needed, "node", "left_semi").dropDuplicates(["node"]),
-                   "compared-texts")
-    both = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("a_text")), "a")
-                 .join(texts.select(F.col("node").alias("b"), F.col("text").alias("b_text")), "b"))
+def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs(a, b)`` whose full shingle sets are similar enough.
+
+    Texts are read again from the input, and only those that a pair needs leave their task.
+    """
+    ends = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
+    needed = stored(nodes.select("node", "text_key").join(ends, "node", "left_semi"), "compared-sets")
+    found = stored(likely_in(texts, "text_key", needed).dropDuplicates(["text_key"]).join(needed, "text_key")
+                   .select("node", "text"), "compared-texts")
+    both = (pairs.join(found.select(F.col("node").alias("a"), F.col("text").alias("a_text")), "a")
+                 .join(found.select(F.col("node").alias("b"), F.col("text").alias("b_text")), "b"))
     return stored(both.select("a", "b", "a_text", "b_text").mapInArrow(_compare(percent), "a long, b long"),
                   "similar-pairs")
 
@@ -224,11 +228,12 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     null ``doc_id`` is kept only where its group has no other id. Other columns are ignored.
     """
     ship_package(documents.sparkSession)
-    described = "doc_id long, text string, n_shingles long, node long, signature binary, sketch binary"
-    rows = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    described = "doc_id long, text_key long, n_shingles long, node long, signature binary, sketch binary"
+    texts = documents.select("text", F.xxhash64("text").alias("text_key"))
+    rows = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
                            .mapInArrow(_describe, described), "shingle-sets")
     nodes = stored(rows.filter("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), *(F.first(c).alias(c) for c in ("n_shingles", "signature", "sketch"))),
+        F.min("doc_id").alias("first_id"), *(F.first(c).alias(c) for c in ("text_key", "n_shingles", "signature", "sketch"))),
         "distinct-sets")
     buckets = nodes.select("node", "signature").mapInArrow(_bucket, "node long, key long")
     shared = stored(buckets.groupBy("key").agg(
@@ -236,7 +241,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     members = stored(buckets.join(shared.filter("size > 2").select("key", "size"), "key"), "bucket-members")
     forest = stored(_bucket_links(members, nodes.withColumn("root", F.col("node")), percent, False), "forests")
     pairs = shared.filter("size = 2").select("a", "b").union(forest.select("a", "b")).distinct()
-    links = _linked(stored(pairs, "possible-links"), rows, percent)
+    links = _linked(stored(pairs, "possible-links"), nodes, texts, percent)
     roots = stored(components(links), "components")
     # A forest of true links leaves nothing open; else, or across blocks, links may be left.
     open_keys = (forest.join(links, ["a", "b"], "left_anti").select("key")
@@ -244,7 +249,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     grouped = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     left = _bucket_links(members.join(open_keys, "key", "left_semi"), grouped, percent, True)
     left = stored(left.select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"), "possible-links")
-    links = roots.toDF("a", "b").unionByName(_linked(left, rows, percent))
+    links = roots.toDF("a", "b").unionByName(_linked(left, nodes, texts, percent))
     groups = (nodes.select("node", "first_id").join(stored(components(links), "components"), "node", "left")
                    .withColumn("root", F.coalesce("root", "node")))
     least = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
