@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Unicode White_Space characters, as the inside of a Java regex class.
 WHITE_SPACE_CHARS = (
@@ -50,3 +54,14 @@ def has_letter(text: Column | str) -> Column:
 def word_count(text: Column | str) -> Column:
     """Number of maximal runs of non-white-space characters (0 for NULL)."""
     return F.coalesce(F.regexp_count(_col(text), F.lit(f"[^{WHITE_SPACE_CHARS}]+")), F.lit(0))
+
+
+@F.pandas_udf(StringType())
+def composed(text: pd.Series) -> pd.Series:
+    """Unicode composed form (NFC): accents become part of their letter where such a letter exists."""
+    return text.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")
+
+
+def terms(text: Column | str) -> Column:
+    """Lower-case words of composed text: runs of letters, marks and numbers; each Han character is one."""
+    return F.regexp_extract_all(F.lower(composed(_col(text))), F.lit(r"\p{IsHan}|[\p{L}\p{M}\p{N}&&\P{IsHan}]+"), 0)

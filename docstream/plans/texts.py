@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docstream.functions.times import utc_date
 from docstream.functions import names
 from docstream.functions import text as text_fn
-from docstream.operators import langid, languages, pages
+from docstream.operators import accuracy, langid, languages, pages, search
 from docstream.plans.langid import SCORED_CHARS
 from docstream.session import shared_dir
 from docstream.sources.tables import read_table
@@ -148,3 +148,20 @@ def paged_text_summary(files: DataFrame, codes: DataFrame, default: str = langua
     return (resolved.groupBy("ocr_language", "lang_defaulted")
                     .agg(F.count_distinct("doc_id").alias("documents"), F.count(F.lit(1)).alias("pages"),
                          F.sum("_chars").cast("bigint").alias("characters")))
+
+
+def text_search_index(spark: SparkSession, base: str) -> DataFrame:
+    """Inverted index of the current page texts; written as a table and read back."""
+    target = shared_dir(spark, "search_index")
+    search.write_index(pages.current_pages(_texts(spark, base)), target)
+    return spark.read.parquet(target)
+
+
+def document_keywords(spark: SparkSession, base: str) -> DataFrame:
+    """Up to ten words that set each document apart from the rest of the archive."""
+    return search.keywords(text_search_index(spark, base))
+
+
+def recognition_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """Character error rate per language pack, from the pages that were proofread."""
+    return accuracy.error_rates(pages.current_pages(_texts(spark, base)), read_table(spark, base, "page_proofs"))
