@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from docstream.functions.times import utc_date
 from docstream.functions import names
 from docstream.functions.binary import sha256_hex
-from docstream.operators import documents, pages, records, sessions
+from docstream.operators import documents, frames, pages, records, sessions
 from docstream.operators.parallel import spread
 from docstream.session import shared_dir
 from docstream.sources.files import admit_files as admit
@@ -234,3 +234,15 @@ def inbox_failure_breakdown(spark: SparkSession, base: str) -> DataFrame:
                    .where(F.col("route") == "failure"))
     return (failed.groupBy(station(F.col("path")).alias("station"), "error")
                   .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")))
+
+
+FRAME_OUTPUT = ["path", "modification_time", "route", "page_no", "page_count", "filename", *frames.PAGE_FIELDS]
+
+
+def tiff_split_frames(spark: SparkSession, base: str) -> DataFrame:
+    """Split every multi-page TIFF of the inbox; write pages, originals and failures by route."""
+    target = shared_dir(spark, "tiff_split_frames")
+    scans = _inbox(spark, base).where(frames.is_tiff_name(names.base_name("path")))
+    pages_ = frames.split_tiff_frames(scans)
+    records.write_by_route(pages_, target)
+    return spark.read.schema(pages_.schema).parquet(target).select(*FRAME_OUTPUT)
