@@ -172,3 +172,16 @@ def test_scan_to_text_stream_equals_batch(spark, scratch):
     assert texts == {"plain_00001.txt": "first page", "plain_00002.txt": "second page", "utf16_00001.txt": "p"}
     failures = {r["stage"] for r in batch.where("route = 'failure'").collect()}
     assert failures == {"split"}
+
+
+def test_vanished_files_are_rows_of_their_own(spark, scratch):
+    from docstream.operators.documents import pdf_metadata
+    from docstream.sources.files import list_files, read_contents
+
+    for name in ("kept.pdf", "gone.pdf"):
+        with open(os.path.join(scratch, name), "wb") as file:
+            file.write(b"%PDF-")
+    listing = list_files(spark, scratch)
+    os.remove(os.path.join(scratch, "gone.pdf"))
+    rows = {os.path.basename(r["path"]): (r["route"], r["error"]) for r in pdf_metadata(read_contents(listing)).collect()}
+    assert rows == {"kept.pdf": ("failure", "damaged"), "gone.pdf": ("failure", "missing")}
