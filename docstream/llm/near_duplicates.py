@@ -216,12 +216,32 @@ def _bucket_links(members: DataFrame, nodes: DataFrame, percent: int, every: boo
 
 
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
+    """:func:`duplicate_groups` without the keys of texts and groups."""
+    return duplicate_groups(documents, percent).drop("text_key", "group")
+
+
+def without_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
+    """One document of each group of near duplicates, with all its columns: that with the smallest ``doc_id``.
+
+    Texts without words are no duplicates of each other. Rows that repeat both ``doc_id`` and text count as
+    one; different texts under one ``doc_id``, or without any, are judged by their texts alone.
+    """
+    group = F.coalesce("group", F.xxhash64("doc_id", "text_key"))
+    kept = (duplicate_groups(documents, percent).filter("kept").groupBy(group.alias("group"))
+            .agg(F.min(F.struct("doc_id", "text_key")).alias("first")).select("first.doc_id", "first.text_key").alias("kept"))
+    rows = documents.withColumn("text_key", F.xxhash64("text")).alias("rows")
+    same = F.col("rows.doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("rows.text_key") == F.col("kept.text_key"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_key"]).drop("text_key")
+
+
+def duplicate_groups(documents: DataFrame, percent: int = 85) -> DataFrame:
     """Group documents whose shingle sets are similar, directly or through others.
 
     Takes ``doc_id`` and ``text``. Returns for each input row ``doc_id, n_shingles,
     component_id, kept``: the size of the text's set of case-folded 5-word shingles, the
     smallest ``doc_id`` that links of at least ``percent`` percent Jaccard similarity
-    reach, and whether that is the row's own.
+    reach, and whether that is the row's own. ``text_key`` is a hash of the text, and ``group`` one of the
+    whole group (NULL without words).
 
     A null text counts as empty; a text without words is linked with nothing. A text of
     fewer than five words is one shingle. Rows that repeat a ``doc_id`` are all returned. A
@@ -253,9 +273,9 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     groups = (nodes.select("node", "first_id").join(stored(components(links), "components"), "node", "left")
                    .withColumn("root", F.coalesce("root", "node")))
     least = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = groups.join(least, "root").select("node", "component_id")
-    return (rows.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
+    groups = groups.join(least, "root").select("node", "component_id", F.col("root").alias("group"))
+    return (rows.select("doc_id", "text_key", "n_shingles", "node").join(groups, "node", "left")
                 .withColumn("component_id", F.when(F.col("node").isNull(), F.col("doc_id"))
                                              .otherwise(F.col("component_id")))
                 .select("doc_id", "n_shingles", "component_id",
-                        F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+                        F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_key", "group"))

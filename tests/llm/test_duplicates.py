@@ -7,7 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from docstream.llm.near_duplicates import near_duplicates
+from docstream.llm.near_duplicates import near_duplicates, without_near_duplicates
 from docstream.llm.repeats import remove_repeats
 from docstream.llm.suffixes import shared_passages
 
@@ -130,3 +130,13 @@ def test_passages_are_found_among_many_holders(spark):
 def test_empty_tables(nothing):
     for operator in (near_duplicates, remove_repeats, shared_passages):
         assert operator(nothing).collect() == []
+
+
+def test_one_document_of_each_group_stays(spark, words):
+    """Different texts that share an id or have none all stay; copies and near copies leave one."""
+    draw = random.Random(9)
+    a, b, c, d = (" ".join(draw.choices(words, k=80)) for _ in range(4))
+    near = " ".join(a.split(" ")[:-1] + ["end"])
+    rows = [(1, a), (2, a), (3, near), (7, b), (7, c), (7, c), (None, d), (None, d), (None, "short"), (8, None), (9, None), (None, None), (7, near)]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (7, b), (7, c), (None, d), (None, "short"), (8, None), (9, None), (None, None)])
