@@ -24,7 +24,7 @@ from docstream.session import ship_package
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces remembered per Python worker: a bound on memory only; others are encoded each time.
-REMEMBERED, REMEMBERED_LENGTH = 600_000, 64
+REMEMBERED, REMEMBERED_LENGTH = 400_000, 64
 
 
 class BytePairs:
