@@ -15,20 +15,27 @@ from docstream.session import ship_package
 
 # The network reads windows of this many bytes; training takes one window from each sampled text.
 WINDOW, TRAIN_WINDOW = 128, 64
+RANKED_PARTS = 256
 UNKNOWN = "und"
 
 
 def fit(labelled: DataFrame, per_language: int = 1500) -> tuple[Network, list[str]] | None:
-    """Train on at most ``per_language`` different texts of each ``lang``, picked by a hash of the text."""
+    """Train on at most ``per_language`` different texts of each ``lang``, picked by a hash of the text.
+
+    Each gives one window of ``TRAIN_WINDOW`` bytes, from a place picked by a hash as well.
+    """
     length = F.octet_length("text")
     start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(length - TRAIN_WINDOW, F.lit(1)))
     window = F.substring(F.col("text").cast("binary"), start.cast("int") + 1, F.lit(TRAIN_WINDOW))
     # Copies of a text have the same hash and window; they count once, so that they can't fill the sample.
     texts = (labelled.filter("lang is not null and text rlike '\\\\p{L}'")
                      .select("lang", F.xxhash64("text").alias("hash"), window.alias("window")).distinct())
-    order = Window.partitionBy("lang").orderBy("hash", "window")
-    sample = (texts.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language)
-                   .select("lang", "window").toArrow().to_pandas())
+    # The texts of a common language are first ranked in parts, so that no task sorts them all.
+    texts = texts.withColumn("part", F.pmod("hash", F.lit(RANKED_PARTS)))
+    for keys in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy("hash", "window")
+        texts = texts.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language).drop("place")
+    sample = texts.select("lang", "window").toArrow().to_pandas()
     if sample.empty:
         return None
     names = sorted(set(sample["lang"]))
