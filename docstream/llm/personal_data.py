@@ -32,8 +32,6 @@ PATTERNS = {
 # alphabet, so that they don't tell confirmed candidates from others by the strict rules themselves.
 FEATURES = ["at_sign", "name", "domain_dots", "digits", "groups", "longest", "last", "labelled", "after_letter", "before_letter"]
 LABEL_WORDS = r"(?i)(mail|contact|tel|phone|call|fax|mobile|card|visa|ip|host|addr)[^\n]{0,12}$"
-# The trees learn from at most this many candidates, half of them for the threshold.
-TRAINED_ON = 20_000
 # A candidate is added if its score is at least this share of the mean score of held-out confirmed ones of its kind.
 LIKENESS = 0.8
 
@@ -104,19 +102,19 @@ def described(candidates: DataFrame) -> DataFrame:
 def judge(candidates: DataFrame) -> tuple[GBTClassificationModel, dict[str, float]] | None:
     """Trees that tell confirmed candidates from unlabelled ones, and the least score to add, by kind.
 
+    Half of all candidates, by a hash of the match, train the trees; the other half set the scores.
     Unlabelled candidates may be personal data too. Where they look like confirmed ones, both get the
     same score, however low; so scores are compared with those of held-out confirmed candidates.
     """
-    sample = candidates.orderBy(F.xxhash64("row_key", "start", "end")).limit(TRAINED_ON)
-    sample = stored(sample.select((F.xxhash64("match") % 2 == 0).alias("held"), "kind", "label", "vector"), "candidate-sample")
-    counts = {row["label"]: row["count"] for row in sample.filter("not held").groupBy("label").count().collect()}
+    judged = candidates.select((F.xxhash64("match") % 2 == 0).alias("held"), "kind", "label", "vector")
+    counts = {row["label"]: row["count"] for row in judged.filter("not held").groupBy("label").count().collect()}
     if len(counts) < 2:
         return None
     # Both classes weigh the same, so that rare shapes of unlabelled numbers are learnt as well.
     weight = F.when(F.col("label") == 1, 1 / counts[1]).otherwise(1 / counts[0]) * sum(counts.values()) / 2
     model = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="weight", maxIter=8, maxDepth=3, seed=1) \
-        .fit(sample.filter("not held").withColumn("weight", weight))
-    scores = model.transform(sample.filter("held and label = 1")).groupBy("kind").agg(F.avg(vector_to_array("probability")[1]))
+        .fit(judged.filter("not held").withColumn("weight", weight))
+    scores = model.transform(judged.filter("held and label = 1")).groupBy("kind").agg(F.avg(vector_to_array("probability")[1]))
     return model, {kind: LIKENESS * score for kind, score in scores.collect()}
 
 

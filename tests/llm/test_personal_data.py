@@ -9,7 +9,10 @@ import hashlib
 import re
 from collections import Counter
 
-from docstream.llm.personal_data import find_personal_data, redact
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
+
+from docstream.llm.personal_data import find_personal_data, judge, redact
 
 RULES = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -72,6 +75,17 @@ def test_trees_add_what_looks_like_confirmed_data(spark):
         assert len([s for s in spans[text].split(",") if s]) == (0 if i % 2 else 2)
 
 
+def test_trees_learn_from_every_candidate(spark, monkeypatch):
+    """Half of 50,000 candidates train the trees and the other half set the scores; none is left out."""
+    learnt = []
+    fit = GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", lambda self, rows: learnt.append(rows.count()) or fit(self, rows))
+    rows = spark.range(50_000).selectExpr("id as row_key", "'phone' as kind", "0L as start", "9L as end", "string(id) as match",
+                                          "int(id % 2) as label", "double(id % 2) as x")
+    judge(VectorAssembler(inputCols=["x"], outputCol="vector").transform(rows))
+    assert learnt == [rows.filter("xxhash64(match) % 2 != 0").count()]
+
+
 def test_text_with_very_many_addresses(spark):
     """One long text takes time in proportion to its length, found and redacted."""
     text = " ".join(f"10.{i >> 16}.{i >> 8 & 255}.{i & 255}" for i in range(100_000))
