@@ -97,6 +97,16 @@ def test_document_assembly_stream_equals_batch(spark, scratch):
     assert got == want
 
 
+def test_small_files_of_a_batch_share_a_task(spark, scratch):
+    """Ten small files are one task; large ones are dealt to several, and no file is lost."""
+    root, checkpoint, output = (os.path.join(scratch, d) for d in ("in", "ck", "out"))
+    for i in range(20):
+        write(root, f"{i:02d}.pdf", b"x" * (1 if i < 10 else 5 << 20), dt.datetime(2026, 3, 1) + dt.timedelta(seconds=i))
+    drain(ingest.start_ingest(spark, root, checkpoint, output, trigger_seconds=0.1))
+    parts = spark.read.parquet(output).groupBy(F.input_file_name()).agg(F.count("*"), F.max("length")).collect()
+    assert sorted((n, size) for _, n, size in parts) == [(2, 5 << 20)] * 5 + [(10, 1)]
+
+
 def test_audit_stream_equals_batch(spark, scratch):
     from docstream.operators.records import attribute_log
     schema = "record_id string, filename string, content binary, attributes map<string,string>"
