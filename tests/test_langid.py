@@ -129,3 +129,11 @@ def test_scoring_plan_is_jvm_only_and_broadcasts_weights(spark, labelled):
     texts = labelled.select("record_id", "text")
     plan = langid.lang_probabilities(texts, langid.train_profiles(labelled))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_short_texts_are_dealt_to_all_partitions(spark):
+    """Splitting into words multiplies the texts, so partitions are not merged by the size of the texts."""
+    texts = spark.createDataFrame([(str(i % 50), "some words") for i in range(100)], "record_id string, text string")
+    dealt = langid.distinct_texts(texts)
+    assert dealt.rdd.getNumPartitions() >= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert dealt.count() == 50
