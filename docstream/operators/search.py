@@ -14,20 +14,21 @@ from docstream.functions.text import has_letter, terms
 KEYWORDS = 10
 
 
-def index_rows(pages: DataFrame) -> DataFrame:
+def index_rows(pages: DataFrame, is_composed: bool = False) -> DataFrame:
     """``term, source_record_id, occurrences, pages`` for every term of ``pages``.
 
     ``pages`` has one row per ``source_record_id`` and ``page_no``, with ``text``. Terms are counted
     where the pages lie, before they are sent on, so a frequent word costs a row per task and document.
+    If the texts are composed already and a document's pages share a partition, nothing is sent on.
     """
-    found = pages.select("source_record_id", "page_no", F.explode(terms("text")).alias("term"))
+    found = pages.select("source_record_id", "page_no", F.explode(terms("text", is_composed)).alias("term"))
     return found.groupBy("term", "source_record_id").agg(
         F.count(F.lit(1)).alias("occurrences"), F.array_sort(F.collect_set("page_no")).alias("pages"))
 
 
-def write_index(pages: DataFrame, target: str) -> None:
+def write_index(pages: DataFrame, target: str, is_composed: bool = False) -> None:
     """Write the index of ``pages``; each file is in order of terms, so a search skips most of it."""
-    index_rows(pages).sortWithinPartitions("term", "source_record_id").write.parquet(target)
+    index_rows(pages, is_composed).sortWithinPartitions("term", "source_record_id").write.parquet(target)
 
 
 def find_documents(index: DataFrame, words: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pytest
 import regex
 
 from docstream.operators import accuracy, backlog, search
+from docstream.operators.pages import current_pages
 from docstream.plans import texts
 
 WORD = regex.compile(r"\p{Han}|[[\p{L}\p{M}\p{N}]--\p{Han}]+", regex.V1)
@@ -137,3 +138,11 @@ def test_backlog_sorts_minutes_not_queues(spark, sf001):
     from docstream.plans import events
     plan = events.queue_backlog(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "processor" in plan and "minute" in plan.split("Window")[-1]
+
+
+def test_index_sends_texts_on_once(spark):
+    """Dealt by document, the pages need no second shuffle for their much longer list of terms."""
+    schema = "record_id string, split_source struct<record_id:string>, page_no int, recognized_at timestamp, text string"
+    current = current_pages(spark.createDataFrame([], schema), whole_documents=True)
+    plan = search.index_rows(current, is_composed=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
