@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docstream.llm.byte_pairs import encode_texts
-from docstream.llm.languages import UNKNOWN, fit, predict_languages
+from docstream.llm.languages import UNKNOWN, learn, predict_languages
 from docstream.llm.mixing import mix_sources
 from docstream.llm.near_duplicates import without_near_duplicates
 from docstream.llm.personal_data import redact
@@ -22,7 +22,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents with a recognisable language; fill in ``lang`` where it is missing."""
-    found = predict_languages(docs, fit(docs)).filter(F.col("lang_pred") != UNKNOWN)
+    found = predict_languages(docs, learn(docs)).filter(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
 
 

@@ -5,6 +5,7 @@ Labels every byte of fixed-length windows. Trained by backpropagation through ti
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -82,16 +83,12 @@ def gradients(net: Network, data: np.ndarray, labels: np.ndarray) -> tuple[float
     return loss, grads
 
 
-def train(windows: np.ndarray, labels: np.ndarray, count: int, size: int = 4, rounds: int = 300,
-          batch: int = 256, rate: float = 0.02, seed: int = 1) -> Network:
-    """Fit a network with ``count`` labels to windows of bytes (windows x time) by Adam steps."""
-    net, draw = new_network(count, size, seed), np.random.default_rng(seed)
+def descend(net: Network, batches: Iterable[tuple[np.ndarray, np.ndarray, float]]) -> Network:
+    """Take an Adam step for each batch of windows of bytes (windows x time), their labels and a pace."""
     mean = [np.zeros_like(p) for p in net.parameters()]
     square = [np.zeros_like(p) for p in net.parameters()]
-    for step in range(1, rounds + 1):
-        pick = draw.integers(0, len(windows), batch)
-        _, grads = gradients(net, windows[pick].T, labels[pick])
-        pace = rate * min(1.0, 2 * (1 - step / (rounds + 1)))
+    for step, (windows, labels, pace) in enumerate(batches, 1):
+        _, grads = gradients(net, windows.T, labels)
         for p, g, m, s in zip(net.parameters(), grads, mean, square):
             m += 0.1 * (g - m)
             s += 0.01 * (g * g - s)
@@ -99,6 +96,18 @@ def train(windows: np.ndarray, labels: np.ndarray, count: int, size: int = 4, ro
     return net
 
 
+def train(windows: np.ndarray, labels: np.ndarray, count: int, size: int = 4, rounds: int = 300,
+          batch: int = 256, rate: float = 0.02, seed: int = 1) -> Network:
+    """Fit a new network with ``count`` labels to batches drawn from windows of bytes (windows x time)."""
+    draw = np.random.default_rng(seed)
+
+    def drawn() -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+        for step in range(1, rounds + 1):
+            pick = draw.integers(0, len(windows), batch)
+            yield windows[pick], labels[pick], rate * min(1.0, 2 * (1 - step / (rounds + 1)))
+    return descend(new_network(count, size, seed), drawn())
+
+
 def label_positions(net: Network, data: np.ndarray) -> np.ndarray:
     """Label probabilities of every byte of ``data`` (time x batch), as time x labels x batch."""
     steps, batch = data.shape

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,18 +10,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docstream.llm.gated_network import Network, label_positions, train
+from docstream.llm.gated_network import Network, descend, label_positions, train
 from docstream.llm.words import slices, text_bytes
 from docstream.session import ship_package
 
-# The network reads windows of this many bytes; training takes one window from each sampled text.
+# The network reads windows of this many bytes, and shorter ones in training.
 WINDOW, TRAIN_WINDOW = 128, 64
+# Windows of a training step over all texts, and its pace.
+STEP_WINDOWS, PACE = 1024, 0.005
+# Parts of a weight that are told apart when networks are averaged: whole numbers add up to the same in any order.
+WEIGHT_PARTS = 1 << 20
 RANKED_PARTS = 256
 UNKNOWN = "und"
+LABELLED = r"lang is not null and text rlike '\\p{L}'"
 
 
 def fit(labelled: DataFrame, per_language: int = 1500) -> tuple[Network, list[str]] | None:
-    """Train on at most ``per_language`` different texts of each ``lang``, picked by a hash of the text.
+    """A first network, trained on at most ``per_language`` different texts of each ``lang``, picked by a hash of the text.
 
     Each gives one window of ``TRAIN_WINDOW`` bytes, from a place picked by a hash as well.
     """
@@ -28,7 +34,7 @@ def fit(labelled: DataFrame, per_language: int = 1500) -> tuple[Network, list[st
     start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(length - TRAIN_WINDOW, F.lit(1)))
     window = F.substring(F.col("text").cast("binary"), start.cast("int") + 1, F.lit(TRAIN_WINDOW))
     # Copies of a text have the same hash and window; they count once, so that they can't fill the sample.
-    texts = (labelled.filter("lang is not null and text rlike '\\\\p{L}'")
+    texts = (labelled.filter(LABELLED)
                      .select("lang", F.xxhash64("text").alias("hash"), window.alias("window")).distinct())
     # The texts of a common language are first ranked in parts, so that no task sorts them all.
     texts = texts.withColumn("part", F.pmod("hash", F.lit(RANKED_PARTS)))
@@ -45,6 +51,64 @@ def fit(labelled: DataFrame, per_language: int = 1500) -> tuple[Network, list[st
     return train(windows[order_], labels[order_], len(names)), names
 
 
+def _text_windows(batch: pa.RecordBatch, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Windows that cover every byte of each text, and the labels of their texts."""
+    data, offsets = text_bytes(batch.column("text"))
+    lengths = np.diff(offsets)
+    counts = -(-lengths // TRAIN_WINDOW)
+    row = np.repeat(np.arange(len(counts)), counts)
+    number = np.arange(len(row)) - (np.cumsum(counts) - counts)[row]
+    # The last window of a text ends with it; what a short text lacks is filled with spaces.
+    start = np.minimum(number * TRAIN_WINDOW, np.maximum(lengths[row] - TRAIN_WINDOW, 0)) + offsets[:-1][row]
+    places = start[:, None] + np.arange(TRAIN_WINDOW)
+    windows = np.where(places < offsets[1:][row][:, None], data[np.minimum(places, len(data) - 1)], np.uint8(32))
+    return windows, np.array([names.index(x) for x in batch.column("lang").to_pylist()])[row]
+
+
+def _go_on(net: Network, names: list[str]):
+    """Train ``net`` further on whole texts; returns its weights times the number of windows read, and that number."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        draw, read = np.random.default_rng(1), 0
+
+        def steps() -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+            nonlocal read
+            for batch in slices(batches, size=1 << 19):
+                windows, labels = _text_windows(batch, names)
+                read += len(windows)
+                for pick in np.array_split(draw.permutation(len(windows)), -(-len(windows) // STEP_WINDOWS)):
+                    yield windows[pick], labels[pick], PACE
+        own = descend(copy.deepcopy(net), steps())
+        if read:
+            weights = np.concatenate([p.ravel() for p in own.parameters()]).astype(float)
+            values = np.append(np.rint(weights * WEIGHT_PARTS).astype(np.int64) * read, read)
+            yield pa.record_batch([pa.array(np.arange(len(values))), pa.array(values)], names=["place", "value"])
+    return run
+
+
+def learn(labelled: DataFrame, per_language: int = 1500) -> tuple[Network, list[str]] | None:
+    """Train on the whole of every text with a ``lang``.
+
+    :func:`fit` gives a first network. Then the texts are dealt to tasks by hashes, so that each gets a
+    mixture, and every task trains that network further on its texts. The mean of the tasks' networks is
+    the result; each counts by the windows that it has read.
+    """
+    model = fit(labelled, per_language)
+    if model is None:
+        return None
+    ship_package(labelled.sparkSession)
+    net, names = model
+    # Copies of a text differ in the part of the input that they come from, so they don't all meet in one task.
+    texts = (labelled.filter(LABELLED).select("lang", "text", F.xxhash64("text", F.spark_partition_id()).alias("hash"))
+                     .repartition("hash").sortWithinPartitions("hash", "lang"))
+    sums = texts.mapInArrow(_go_on(net, names), "place long, value long").groupBy("place").agg(F.sum("value").alias("value"))
+    *weights, read = [row["value"] for row in sorted(sums.collect())]
+    mean, at = np.array([w / read / WEIGHT_PARTS for w in weights], np.float32), 0
+    for values in net.parameters():
+        values[...] = mean[at:at + values.size].reshape(values.shape)
+        at += values.size
+    return net, names
+
+
 def _predict(net: Network, names: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=1 << 19):
@@ -97,6 +161,6 @@ def held_out_languages(documents: DataFrame) -> DataFrame:
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang")
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
-    model = fit(rows.filter(fold != 2))
+    model = learn(rows.filter(fold != 2))
     held_out = F.coalesce(fold == 2, F.lit(False))
     return predict_languages(rows.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")

@@ -9,6 +9,8 @@ held-out confirmed ones are added: national phone numbers, say, or addresses in
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -112,7 +114,9 @@ def judge(candidates: DataFrame) -> tuple[GBTClassificationModel, dict[str, floa
         return None
     # Both classes weigh the same, so that rare shapes of unlabelled numbers are learnt as well.
     weight = F.when(F.col("label") == 1, 1 / counts[1]).otherwise(1 / counts[0]) * sum(counts.values()) / 2
-    model = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="weight", maxIter=8, maxDepth=3, seed=1) \
+    # Spark looks for the places to split among the square of ``maxBins`` rows: so many that it takes all.
+    bins = max(32, math.isqrt(sum(counts.values())) + 1)
+    model = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="weight", maxIter=8, maxDepth=3, maxBins=bins, seed=1) \
         .fit(judged.filter("not held").withColumn("weight", weight))
     scores = model.transform(judged.filter("held and label = 1")).groupBy("kind").agg(F.avg(vector_to_array("probability")[1]))
     return model, {kind: LIKENESS * score for kind, score in scores.collect()}

@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from docstream.llm.gated_network import gradients, new_network
-from docstream.llm.languages import fit, held_out_languages
+from docstream.llm.languages import _text_windows, fit, held_out_languages, learn
 
 # Made-up syllables that stand for three languages.
 SYLLABLES = {"xa": ["the", "ing", "wh", "ed", "an"], "xb": ["sch", "ung", "ei", "er", "zu"], "xc": ["eau", "qué", "é", "ion", "le"]}
@@ -55,6 +56,17 @@ def test_copies_do_not_fill_the_training_sample(spark, monkeypatch):
     assert len(seen[0]) == 15 and len({w.tobytes() for w in seen[0]}) == 15
 
 
+def test_learns_from_texts_outside_the_first_sample(spark):
+    """The first network knows one text of each language; all texts together are labelled better after the rest is read."""
+    draw = random.Random(4)
+    rows = [("".join(draw.choices(SYLLABLES[lang], k=700)), lang) for lang in sorted(SYLLABLES) for _ in range(60)]
+    texts = spark.createDataFrame(rows, "text string, lang string")
+    windows, labels = _text_windows(pa.RecordBatch.from_pylist([{"text": t, "lang": x} for t, x in rows]), sorted(SYLLABLES))
+    assert len(windows) == sum(-(-len(t.encode()) // 64) for t, _ in rows)
+    first, all_texts = (gradients(f(texts, per_language=1)[0], windows.T, labels)[0] for f in (fit, learn))
+    assert all_texts < 0.9 * first
+
+
 def test_nothing_to_learn_from(nothing, spark):
     assert held_out_languages(nothing).collect() == []
     got = held_out_languages(spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")).first()

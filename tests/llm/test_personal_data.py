@@ -86,6 +86,16 @@ def test_trees_learn_from_every_candidate(spark, monkeypatch):
     assert learnt == [rows.filter("xxhash64(match) % 2 != 0").count()]
 
 
+def test_places_to_split_come_from_every_candidate(spark, monkeypatch):
+    """Spark takes them from ``maxBins`` squared rows at least, which must not be fewer than there are."""
+    seen = []
+    fit = GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", lambda self, rows: seen.append((rows.count(), self.getMaxBins())) or fit(self, rows))
+    rows = spark.range(30_000).selectExpr("'phone' as kind", "string(id) as match", "int(id % 2) as label", "double(id % 5) as x")
+    judge(VectorAssembler(inputCols=["x"], outputCol="vector").transform(rows))
+    assert seen[0][0] > 10_000 and seen[0][1] ** 2 >= seen[0][0]
+
+
 def test_text_with_very_many_addresses(spark):
     """One long text takes time in proportion to its length, found and redacted."""
     text = " ".join(f"10.{i >> 16}.{i >> 8 & 255}.{i & 255}" for i in range(100_000))
