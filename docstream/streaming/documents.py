@@ -2,79 +2,33 @@
 
 from __future__ import annotations
 
-import json
 import posixpath
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from docstream.operators.pages import FORM_FEED
-from docstream.session import ship_package
+from docstream.operators.pages import current_pages, merge_documents
 
-DOCUMENT_SCHEMA = T.StructType([
-    T.StructField("source_record_id", T.StringType()),
-    T.StructField("source_filename", T.StringType()),
-    T.StructField("page_count", T.IntegerType()),
-    T.StructField("pages_present", T.LongType()),
-    T.StructField("complete", T.BooleanType()),
-    T.StructField("text", T.StringType()),
-    T.StructField("characters", T.LongType()),
-])
-STATE_SCHEMA = T.StructType([T.StructField("pages", T.StringType())])
+PAGE_COLUMNS = ["split_source", "page_no", "page_count", "record_id", "recognized_at", "text"]
+BUCKETS = 64
 
 
-def _assemble(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the current version of each page of one document and emit the document."""
-    pages = json.loads(state.get[0]) if state.exists else {}
-    for pdf in batches:
-        for page_no, micros, record_id, text, page_count, filename in zip(
-                pdf["page_no"], pdf["recognized_us"], pdf["record_id"], pdf["text"],
-                pdf["page_count"], pdf["source_filename"]):
-            slot = str(int(page_no))
-            candidate = [int(micros), record_id, None if pd.isna(text) else text,
-                         None if pd.isna(page_count) else int(page_count), filename]
-            current = pages.get(slot)
-            if current is None or _newer(candidate, current):
-                pages[slot] = candidate
-    state.update((json.dumps(pages),))
-    numbers = sorted(int(p) for p in pages)
-    page_count = max((pages[str(p)][3] for p in numbers if pages[str(p)][3] is not None), default=None)
-    text = FORM_FEED.join((pages[str(p)][2] or "") for p in numbers)
-    complete = page_count is not None and page_count >= 1 and numbers == list(range(1, page_count + 1))
-    names = [pages[str(p)][4] for p in numbers if pages[str(p)][4] is not None]
-    yield pd.DataFrame({
-        "source_record_id": [key[0]], "source_filename": [min(names) if names else None],
-        "page_count": pd.array([page_count], dtype="Int32"), "pages_present": [len(numbers)],
-        "complete": [complete], "text": [text], "characters": [len(text)],
-    })
+def assemble_batch(pages: DataFrame, batch_id: int, kept: str) -> DataFrame:
+    """The documents that the pages of a micro-batch change, assembled from all pages so far.
 
-
-def _newer(candidate: list, current: list) -> bool:
-    """Later recognition wins; at the same time the smaller record id wins."""
-    if candidate[0] != current[0]:
-        return candidate[0] > current[0]
-    return candidate[1] < current[1]
-
-
-def assemble_documents(pages: DataFrame) -> DataFrame:
-    """Streaming frame of documents updated by the pages of each micro-batch.
-
-    Keyed state per source document holds its current pages (latest
-    ``recognized_at``, ties by the smallest record id), so later recognitions
-    replace earlier ones whatever their arrival order.
+    Pages are kept as files below ``kept``, by batch and bucket of documents; a replay overwrites its own. Only
+    the buckets that the batch touches are read. Later recognitions replace earlier ones whatever their arrival order.
     """
-    keyed = pages.select(
-        F.col("split_source.record_id").alias("source_record_id"),
-        F.col("split_source.filename").alias("source_filename"),
-        "page_no", "page_count", "record_id", F.unix_micros("recognized_at").alias("recognized_us"), "text")
-    ship_package(pages.sparkSession)
-    return keyed.groupBy("source_record_id").applyInPandasWithState(
-        _assemble, DOCUMENT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    bucket = F.pmod(F.xxhash64("split_source.record_id"), F.lit(BUCKETS)).cast("int")
+    (pages.select(*PAGE_COLUMNS, bucket.alias("bucket")).repartition("bucket")
+     .write.mode("overwrite").partitionBy("bucket").parquet(posixpath.join(kept, f"batch={batch_id}")))
+    schema = pages.select(*PAGE_COLUMNS, F.lit(0).alias("bucket"), F.lit(0).cast("long").alias("batch")).schema
+    stored = pages.sparkSession.read.schema(schema).parquet(kept).where(F.col("batch") <= batch_id)
+    touched = [row[0] for row in stored.where(F.col("batch") == batch_id).select("bucket").distinct().collect()]
+    # Of equal pages the earliest stays, so a document without a page of this batch has not changed.
+    current = current_pages(stored.where(F.col("bucket").isin(touched)).select("batch", *PAGE_COLUMNS), whole_documents=True)
+    return merge_documents(current, F.max("batch").alias("batch")).where(F.col("batch") == batch_id).drop("batch")
 
 
 def start_document_assembly(spark: SparkSession, pages: DataFrame, checkpoint: str, output: str,
@@ -83,13 +37,13 @@ def start_document_assembly(spark: SparkSession, pages: DataFrame, checkpoint: s
 
     Each micro-batch writes the documents it changed into ``batch=<id>``
     (overwritten on replay); :func:`read_documents` keeps the latest version
-    of each document.
+    of each document. The pages so far are kept below ``checkpoint``.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(posixpath.join(output, f"batch={batch_id}"))
+        documents = assemble_batch(batch, batch_id, posixpath.join(checkpoint, "pages"))
+        documents.write.mode("overwrite").parquet(posixpath.join(output, f"batch={batch_id}"))
 
-    return (assemble_documents(pages).writeStream.outputMode("update").foreachBatch(write_batch)
-            .option("checkpointLocation", checkpoint)
+    return (pages.writeStream.foreachBatch(write_batch).option("checkpointLocation", posixpath.join(checkpoint, "query"))
             .trigger(processingTime=f"{trigger_seconds} seconds").start())
 
 

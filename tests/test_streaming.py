@@ -97,6 +97,16 @@ def test_document_assembly_stream_equals_batch(spark, scratch):
     assert got == want
 
 
+def test_assembly_runs_without_python_and_writes_only_changed_documents(spark, scratch):
+    """Page texts never go to Python workers, whose memory would grow with them; a page again changes nothing."""
+    df = spark.createDataFrame(PAGE_ROWS, TEXT_SCHEMA)
+    every = df.select("split_source.record_id").distinct().count()
+    for batch_id, changed in ((0, every), (1, 0), (0, every)):
+        found = documents.assemble_batch(df, batch_id, scratch)
+        assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+        assert found.count() == changed
+
+
 def test_small_files_of_a_batch_share_a_task(spark, scratch):
     """Ten small files are one task; large ones are dealt to several, and no file is lost."""
     root, checkpoint, output = (os.path.join(scratch, d) for d in ("in", "ck", "out"))
