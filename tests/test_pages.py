@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from docstream.operators import pages
+from docstream.operators.parallel import small_batches
 
 FILE_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
 TEXT_SCHEMA = ("record_id string, split_source struct<record_id:string,filename:string>, filename string, "
@@ -93,3 +95,12 @@ def test_language_changes(spark):
     df = spark.createDataFrame(ROWS, TEXT_SCHEMA)
     changes = [(r["earlier_record_id"], r["later_record_id"]) for r in pages.language_changes(df).collect()]
     assert sorted(changes) == [("r2", "r3"), ("r5", "r6")]
+
+
+def test_large_batches_are_handled_in_parts():
+    """Rows keep their order, none is lost, and a row larger than a part stands alone."""
+    batch = pa.record_batch([pa.array(range(50)), pa.array([b"x" * 1000] * 50)], names=["n", "content"])
+    parts = list(small_batches(iter([batch, batch.slice(0, 0)]), size=10_000))
+    assert [n for part in parts for n in part.column("n").to_pylist()] == list(range(50))
+    assert max(part.num_rows for part in parts) < 11
+    assert [part.num_rows for part in small_batches(iter([batch]), size=10)] == [1] * 50
