@@ -12,6 +12,7 @@ import base64
 import functools
 import hashlib
 import os
+import threading
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,8 @@ from docstream.session import ship_package
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces remembered per Python worker: a bound on memory only; others are encoded each time.
 REMEMBERED, REMEMBERED_LENGTH = 400_000, 64
+# Workers outlive a job. After so many seconds without a task that encodes, they free what they remember.
+IDLE_SECONDS = 5.0
 
 
 class BytePairs:
@@ -125,8 +128,31 @@ def _worker_tables(lines: str) -> tuple[BytePairs, dict[str, str], dict[str, byt
     return BytePairs.load(lines), {}, {}
 
 
+_idle = threading.Timer(0, _worker_tables.cache_clear)
+
+
+def _keep_tables() -> None:
+    _idle.cancel()
+
+
+def _free_when_idle() -> None:
+    """Free the tables of this worker unless another task begins soon."""
+    global _idle
+    _idle.cancel()
+    _idle = threading.Timer(IDLE_SECONDS, _worker_tables.cache_clear)
+    _idle.daemon = True
+    _idle.start()
+
+
 def _encode(lines: str, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _keep_tables()
+        try:
+            yield from encoded(batches)
+        finally:
+            _free_when_idle()
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (coder, known, decoded), split = _worker_tables(lines), regex.compile(SPLIT).findall
         for batch in slices(batches):
             rows = []

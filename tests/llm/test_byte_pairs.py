@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
+from docstream.llm import byte_pairs
 from docstream.llm.byte_pairs import SPLIT, BytePairs, encode_texts
 
 
@@ -43,3 +46,15 @@ def test_appended_and_edited_prefixes(coder):
 
 def test_empty_table(nothing):
     assert encode_texts(nothing).collect() == []
+
+
+def test_workers_free_their_tables_when_idle(monkeypatch):
+    """Memory of one job must not be missing in the next; tasks that follow at once share the tables."""
+    monkeypatch.setattr(byte_pairs, "IDLE_SECONDS", 0.5)
+    lines = "\n".join(f"{base64.b64encode(bytes([i])).decode()} {i}" for i in range(256))
+    batch = pa.record_batch([pa.array([1]), pa.array(["some text"])], names=["doc_id", "text"])
+    for _ in range(2):
+        assert [b.num_rows for b in byte_pairs._encode(lines, True)(iter([batch]))] == [1]
+        assert byte_pairs._worker_tables.cache_info().currsize == 1
+    byte_pairs._idle.join(10)
+    assert byte_pairs._worker_tables.cache_info().currsize == 0
