@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -10,6 +11,7 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from docstream.functions import text as text_fn
 from docstream.operators import langid
 
 LETTER_RUN = regex.compile(r"\p{L}+")
@@ -137,3 +139,17 @@ def test_short_texts_are_dealt_to_all_partitions(spark):
     dealt = langid.distinct_texts(texts)
     assert dealt.rdd.getNumPartitions() >= int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert dealt.count() == 50
+
+
+def test_scoring_keeps_sums_per_record_only(spark, labelled):
+    """Words are counted in their row: a table of every record's words, or of its languages, would fill a task."""
+    plan = langid.lang_probabilities(labelled.select("record_id", "text"),
+                                     langid.train_profiles(labelled).localCheckpoint())._jdf.queryExecution().executedPlan().toString()
+    scoring = plan[:plan.index("BroadcastExchange")]
+    assert "Window" not in plan and not re.search(r"keys=\[[^\]]*,", scoring)
+
+
+def test_counted_runs(spark):
+    texts = ["b a b, ab a b1b", "", "12", None, "\U00010400 é \U00010400"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(text_fn.counted_runs("t")).collect()
+    assert [r[0] for r in rows] == [["a a ", "ab ", "b b b b "], [], [], None, ["é ", "\U00010400 \U00010400 "]]
