@@ -27,6 +27,8 @@ LOOKED_UP = 400_000
 SEGMENT, SMOOTHING = 64, 0.1
 # Passes over all training texts, and segments that one stored row holds.
 PASSES, PACKED = 27, 32
+# Chances shrink by less than a factor of 1e-30 a step, so doubles hold the product of this many.
+RESCALED = 8
 
 
 @dataclass
@@ -80,33 +82,46 @@ def _segments(batch: pa.RecordBatch, vocabulary: Vocabulary):
 
 
 def expected_counts(model: Model, segments: np.ndarray, first: np.ndarray) -> Model:
-    """Forward-backward over all segments: expected starts, moves and emissions."""
+    """Forward-backward over all segments: expected starts, moves and emissions.
+
+    Arrays hold one long row per state. Long segments come first, so those that reach a step are
+    the first ones of each row and ended texts cost nothing.
+    """
+    lengths = (segments >= 0).sum(0)
+    order = np.argsort(-lengths, kind="stable")
+    segments, first = segments[:, order], first[order]
     steps, batch = segments.shape
-    used = (segments >= 0).astype(np.float32)[..., None]
-    # Class -1, after the end of a text, is equally likely in every state.
-    likely = np.vstack([model.emits, np.ones(STATES)]).astype(np.float32)[segments]
-    moves, total = model.moves.astype(np.float32), np.ones((STATES, 1), np.float32)
-    chance, scale = np.empty((steps, batch, STATES), np.float32), np.empty((steps, batch, 1), np.float32)
+    reach = np.searchsorted(-lengths[order], -np.arange(steps), side="left")
+    places = segments.ravel() + 1
+    emits = np.vstack([np.ones(STATES), model.emits]).T.astype(np.float32, order="C")
+    likely = np.empty((STATES, steps, batch), np.float32)
+    for state in range(STATES):
+        np.take(emits[state], places, out=likely[state].reshape(-1), mode="clip")
+    moves = model.moves.astype(np.float32)
+    chance, scale = np.zeros_like(likely), np.empty((steps, batch), np.float32)
     flat = model.start @ np.linalg.matrix_power(model.moves, 50)
-    now = np.where(first[:, None], model.start, flat).astype(np.float32) * likely[0]
-    chance[0] = now / (now @ total)
+    now = np.where(first, model.start[:, None], flat[:, None]).astype(np.float32) * likely[:, 0]
+    chance[:, 0] = now / now.sum(0)
     for t in range(1, steps):
-        now = (chance[t - 1] @ moves) * likely[t]
-        scale[t] = now @ total
-        np.divide(now, scale[t], out=chance[t])
+        live = reach[t]
+        now = moves.T @ chance[:, t - 1, :live]
+        now *= likely[:, t, :live]
+        now.sum(0, out=scale[t, :live])
+        np.divide(now, scale[t, :live], out=chance[:, t, :live])
     counts = Model(np.zeros(STATES), np.zeros((STATES, STATES)), np.empty((CLASSES, STATES)))
-    back = np.ones((batch, STATES), np.float32)
+    back = np.ones((STATES, batch), np.float32)
     for t in range(steps - 1, 0, -1):
-        ahead = likely[t] * back / scale[t]
-        counts.moves += chance[t - 1].T @ (ahead * used[t])
-        chance[t] *= back
-        back = ahead @ moves.T
-    chance[0] *= back
+        live = reach[t]
+        ahead = likely[:, t, :live] * back[:, :live]
+        ahead /= scale[t, :live]
+        counts.moves += chance[:, t - 1, :live] @ ahead.T
+        chance[:, t, :live] *= back[:, :live]
+        np.matmul(moves, ahead, out=back[:, :live])
+    chance[:, 0] *= back
     counts.moves *= model.moves
-    counts.start = chance[0][first].sum(0, dtype=np.float64)
-    places = segments.ravel() + 1
+    counts.start = chance[:, 0, first].sum(1, dtype=np.float64)
     for state in range(STATES):
-        counts.emits[:, state] = np.bincount(places, chance[..., state].ravel(), CLASSES + 1)[1:]
+        counts.emits[:, state] = np.bincount(places, chance[state].ravel(), CLASSES + 1)[1:]
     return counts
 
 
@@ -123,17 +138,21 @@ def sequence_scores(model: Model, segments: np.ndarray, row: np.ndarray, number:
     The recursion is linear, so every segment first becomes a matrix; a row's matrices are
     then applied in order.
     """
-    batch = segments.shape[1]
-    matrix, logs = np.broadcast_to(np.eye(STATES), (batch, STATES, STATES)).copy(), np.zeros(batch)
+    lengths = (segments >= 0).sum(0)
+    longest = np.argsort(-lengths, kind="stable")
+    segments, row, number, lengths = segments[:, longest], row[longest], number[longest], lengths[longest]
+    emits, moves = np.ascontiguousarray(model.emits.T), np.ascontiguousarray(model.moves.T)
+    matrix, logs = np.repeat(np.eye(STATES)[..., None], len(row), axis=2), np.zeros(len(row))
     for t in range(len(segments)):
-        live = np.flatnonzero(segments[t] >= 0)
-        part = matrix[live]
-        if t:
-            part = (part.reshape(-1, STATES) @ model.moves).reshape(part.shape)
-        part *= model.emits[segments[t, live]][:, None, :]
-        size = part.max(axis=(1, 2))
-        matrix[live] = part / size[:, None, None]
-        logs[live] += np.log(size)
+        live = np.searchsorted(-lengths, -t)
+        part = matrix[..., :live]
+        part = (moves @ part if t else part) * emits[:, segments[t, :live]]
+        if t % RESCALED == RESCALED - 1:
+            size = part.max(axis=(0, 1))
+            part /= size
+            logs[:live] += np.log(size)
+        matrix[..., :live] = part
+    matrix = matrix.transpose(2, 0, 1)
     state, total = np.tile(model.start, (rows, 1)), np.zeros(rows)
     order = np.argsort(number, kind="stable")
     cuts = np.searchsorted(number[order], np.arange(number.max() + 2))
@@ -179,8 +198,8 @@ def _expect(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
-            for low in range(0, batch.num_rows, 64):
-                packed = b"".join(batch.column("segments").slice(low, 64).to_pylist())
+            for low in range(0, batch.num_rows, 256):
+                packed = b"".join(batch.column("segments").slice(low, 256).to_pylist())
                 lines = np.frombuffer(packed, "<i2").reshape(-1, SEGMENT + 1)
                 counts = expected_counts(model.value, lines[:, 1:].T.astype(np.intp), lines[:, 0] == 1)
                 own = np.concatenate([counts.start, counts.moves.ravel(), counts.emits.ravel()])
