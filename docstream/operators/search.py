@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docstream.functions.text import has_letter, terms
+from docstream.functions.text import copied_word, copies, has_letter, terms
+from docstream.operators.lookups import MAX_BROADCAST_ROWS
 
 KEYWORDS = 10
 
@@ -21,9 +22,11 @@ def index_rows(pages: DataFrame, is_composed: bool = False) -> DataFrame:
     where the pages lie, before they are sent on, so a frequent word costs a row per task and document.
     If the texts are composed already and a document's pages share a partition, nothing is sent on.
     """
-    found = pages.select("source_record_id", "page_no", F.explode(terms("text", is_composed)).alias("term"))
-    return found.groupBy("term", "source_record_id").agg(
-        F.count(F.lit(1)).alias("occurrences"), F.array_sort(F.collect_set("page_no")).alias("pages"))
+    found = pages.select("source_record_id", "page_no", F.explode(copies(terms("text", is_composed))).alias("_copies"))
+    term, occurrences = copied_word("_copies")
+    counted = found.select("source_record_id", "page_no", term.alias("term"), occurrences.alias("_n"))
+    return counted.groupBy("term", "source_record_id").agg(
+        F.sum("_n").alias("occurrences"), F.array_sort(F.collect_set("page_no")).alias("pages"))
 
 
 def write_index(pages: DataFrame, target: str, is_composed: bool = False) -> None:
@@ -46,17 +49,24 @@ def find_documents(index: DataFrame, words: str) -> DataFrame:
                 .where(F.col("_n") == len(wanted)).select("source_record_id", "occurrences", F.array_sort(common).alias("pages")))
 
 
-def keywords(index: DataFrame, most: int = KEYWORDS) -> DataFrame:
+def keywords(index: DataFrame, most: int = KEYWORDS, looked_up: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """The terms with a letter that score highest in each document: frequent there and rare elsewhere.
 
     The score is ``occurrences * ln(documents / documents with the term)``, rounded to 6 decimals.
-    Terms that all documents hold score 0 and are left out.
+    Terms that all documents hold score 0 and are left out. Most rows belong to frequent terms, of which
+    at most ``looked_up`` are sent to every task; only the rows of rarer terms are shuffled to count their documents.
     """
     rows = index.where(has_letter("term")).select("source_record_id", "term", "occurrences")
     holders = rows.groupBy("term").agg(F.count(F.lit(1)).alias("_holders"))
+    # No more than this many terms can have more rows than their share.
+    share = index.count() // looked_up
+    frequent = F.broadcast(holders.where(F.col("_holders") > share))
+    held = rows.join(frequent, "term")
+    if share:
+        held = held.unionByName(rows.join(frequent, "term", "left_anti").join(holders, "term"))
     total = rows.select(F.count_distinct("source_record_id").alias("_documents"))
     score = F.round(F.col("occurrences") * F.ln(F.col("_documents") / F.col("_holders")), 6)
     order = Window.partitionBy("source_record_id").orderBy(F.desc("score"), "term")
-    return (rows.join(holders, "term").crossJoin(F.broadcast(total)).withColumn("score", score).where(F.col("score") > 0)
+    return (held.crossJoin(F.broadcast(total)).withColumn("score", score).where(F.col("score") > 0)
                 .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
                 .select("source_record_id", "rank", "term", "occurrences", "score"))

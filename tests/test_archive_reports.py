@@ -146,3 +146,19 @@ def test_index_sends_texts_on_once(spark):
     current = current_pages(spark.createDataFrame([], schema), whole_documents=True)
     plan = search.index_rows(current, is_composed=True)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
+
+
+def test_keywords_do_not_depend_on_how_terms_are_looked_up(pages):
+    """With a short list of frequent terms, the rare ones are counted by a join and score the same."""
+    index = search.index_rows(pages).localCheckpoint()
+    everything = sorted(map(tuple, search.keywords(index).collect()))
+    assert everything and sorted(map(tuple, search.keywords(index, looked_up=index.count() // 2).collect())) == everything
+
+
+def test_terms_are_counted_within_their_page(spark):
+    """A task groups the different terms of a page, not each occurrence."""
+    schema = "source_record_id string, page_no int, text string"
+    frame = spark.createDataFrame([("d", 1, "so so so far"), ("d", 2, "far")], schema)
+    plan = search.index_rows(frame)._jdf.queryExecution().optimizedPlan().toString()
+    assert "sum(" in plan and "count(1)" not in plan
+    assert sorted(map(tuple, search.index_rows(frame).collect())) == [("far", "d", 2, [1, 2]), ("so", "d", 3, [1])]
