@@ -61,11 +61,12 @@ def best_supported_language(spark: SparkSession, base: str) -> DataFrame:
 
 def langid_holdout_accuracy(spark: SparkSession, base: str) -> DataFrame:
     """Per-label accuracy of profiles trained on pages with ``page_no % 5 <> 0`` over the rest."""
-    labelled = labelled_pages(_texts(spark, base))
+    texts = _texts(spark, base)
+    labelled = labelled_pages(texts)
     train = labelled.where(F.col("page_no") % HOLDOUT_MODULUS != 0)
     test = labelled.where((F.col("page_no") % HOLDOUT_MODULUS == 0) & text_fn.has_letter("text"))
     profiles = cut_lineage(langid.train_profiles(train, "text", "lang_label"))
-    ranked = langid.lang_probabilities(test, profiles)
+    ranked = langid.lang_probabilities(test, profiles, n_texts=texts.count())
     predicted = langid.top_prediction(ranked)
     scored = test.join(predicted, "record_id", "left")
     return (scored.groupBy("lang_label")

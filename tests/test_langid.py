@@ -141,6 +141,14 @@ def test_short_texts_are_dealt_to_all_partitions(spark):
     assert dealt.count() == 50
 
 
+def test_more_texts_are_dealt_to_more_tasks(spark, monkeypatch):
+    """A task's share of the texts has a limit, so its memory doesn't grow with the table."""
+    monkeypatch.setattr(langid, "TEXTS_PER_TASK", 10)
+    texts = spark.range(400).selectExpr("string(id) AS record_id", "'some words' AS text")
+    assert langid.distinct_texts(texts).rdd.getNumPartitions() == 40
+    assert langid.distinct_texts(texts, n_texts=200).rdd.getNumPartitions() == 20
+
+
 def test_scoring_keeps_sums_per_record_only(spark, labelled):
     """Words are counted in their row: a table of every record's words, or of its languages, would fill a task."""
     plan = langid.lang_probabilities(labelled.select("record_id", "text"),
