@@ -41,6 +41,13 @@ def test_language_scoring_shuffles_text_once(spark, sf001):
     assert "BroadcastHashJoin" in plan and "Python" not in plan
 
 
+def test_texts_are_read_only_to_be_scored(spark, sf001):
+    """Current pages are picked without their texts, which would fill the tasks that sort them."""
+    for query in (texts.ocr_language_mismatch, texts.document_language_vote):
+        scans = re.findall(r"FileScan parquet \[([^\]]*)\]", physical(query(spark, sf001)))
+        assert sum("text#" in columns for columns in scans) == 1
+
+
 def test_current_pages_shuffle_once(spark, sf001):
     assert shuffles(physical(texts.current_page_texts(spark, sf001))) == 1
 
